@@ -34,11 +34,11 @@ def semi_join(left: DataFrame, right: DataFrame, on, max_rows: int | None = DEFA
     """Left rows that have a match; never duplicates left rows. Null keys never match."""
     keys = [on] if isinstance(on, str) else list(on)
     right_keys = right.select(*keys).distinct()
-    return left.join(broadcast_if_small(right_keys, max_rows), keys, "left_semi")
+    return left.join(broadcast_if_small(right_keys, max_rows), keys, "left_semi").select(*left.columns)
 
 
 def anti_join(left: DataFrame, right: DataFrame, on, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left rows without a match (left rows with a null key are kept: they match nothing)."""
     keys = [on] if isinstance(on, str) else list(on)
     right_keys = right.select(*keys).distinct()
-    return left.join(broadcast_if_small(right_keys, max_rows), keys, "left_anti")
+    return left.join(broadcast_if_small(right_keys, max_rows), keys, "left_anti").select(*left.columns)
