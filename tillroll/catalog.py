@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import business, hierarchy, jobs, model, quality, repair, text
-from tillroll.sources import Exports, warehouse_root, write_table
+from tillroll.sources import Exports, job_folder, warehouse_root, write_table
+from tillroll.streaming import receipts as streaming
 
 
 class Model:
@@ -378,3 +379,23 @@ def brand_classifier_from_description(spark: SparkSession, root: str) -> DataFra
         m.lines, m.brands, model_path=f"{output_root(spark, root)}/brand_classifier"
     )
     return result.predictions
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def receipt_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the receipt files of ``root`` into the lines table; re-running resumes."""
+    state = job_folder(spark, "receipt_stream_ingest", root)
+    return streaming.ingest_receipt_lines(spark, root, f"{state}/lines", f"{state}/checkpoint")
+
+
+def receipt_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    state = job_folder(spark, "receipt_status_stream", root)
+    return streaming.track_receipt_status(spark, root, f"{state}/status", f"{state}/checkpoint")
+
+
+def scan_day_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    state = job_folder(spark, "scan_day_totals_stream", root)
+    return streaming.track_scan_day_totals(
+        spark, root, f"{state}/current", f"{state}/totals", f"{state}/checkpoint"
+    )
