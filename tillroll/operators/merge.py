@@ -2,7 +2,7 @@
 
 A table holds, for every key, the rows of its latest version only. The table is partitioned into
 hash buckets of the key; merging a batch rewrites just the buckets the batch touches, using Spark's
-dynamic partition overwrite. The new content of those buckets is materialised in the shared
+dynamic partition overwrite. The new content of those buckets is staged in the shared
 checkpoint folder before the overwrite, so the job never reads a file it is replacing, and a failed
 job leaves the previous table intact except for whole buckets.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.sinks import cut_lineage
+from tillroll.sources.sinks import stage
 
 BUCKET = "__bucket"
 DEFAULT_BUCKETS = 64
@@ -63,16 +63,18 @@ def upsert_latest(
     tagged = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     if not _table_exists(spark, table_path):
         merged = _latest_rows(tagged, key, version, one_row_per_key)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
         return
     current = spark.read.parquet(table_path).select(*tagged.columns)
     # At most ``buckets`` rows, so the broadcast is bounded by construction.
     touched = tagged.select(BUCKET).distinct()
     stored = current.join(F.broadcast(touched), BUCKET, "left_semi")
     merged = _latest_rows(stored.unionByName(tagged), key, version, one_row_per_key)
-    merged = cut_lineage(merged)
+    # Materialised before the overwrite: the new buckets are computed from the files they replace.
+    merged = stage(merged, f"upsert:{table_path}")
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table_path)

@@ -6,6 +6,7 @@ both run as Spark jobs over whole descriptions (no truncation).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.operators import anti_join, broadcast_if_small
+from tillroll.sources.sinks import cut_lineage
+
+log = logging.getLogger(__name__)
 
 # A word is a maximal run of letters and digits (any script).
 NON_WORD = r"[^\p{L}\p{N}]+"
@@ -97,13 +101,16 @@ def training_examples(lines: DataFrame, brand_rows: DataFrame) -> DataFrame:
 
 def _feature_stages(num_features: int) -> list:
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+    from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 
     return [
         RegexTokenizer(inputCol="ITEM_DESC", outputCol="__words", pattern=NON_WORD, toLowercase=False),
         NGram(n=2, inputCol="__words", outputCol="__pairs"),
         SQLTransformer(statement="SELECT *, concat(__words, __pairs) AS __terms FROM __THIS__"),
-        HashingTF(inputCol="__terms", outputCol="features", numFeatures=num_features, binary=True),
+        HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=num_features, binary=True),
+        # Inverse document frequency lets rare terms (brand words) outweigh product words that
+        # many brands share.
+        IDF(inputCol="__tf", outputCol="features"),
         NaiveBayes(modelType="multinomial", smoothing=0.1, featuresCol="features", labelCol="label"),
     ]
 
@@ -112,41 +119,55 @@ def train_brand_classifier(
     lines: DataFrame,
     brand_rows: DataFrame,
     model_path: str | None = None,
-    num_features: int = 1 << 14,
+    num_features: int = 1 << 12,
     held_out_fifth: int = 0,
 ) -> ClassifierResult:
     """Learns the brand from the description on barcode-matched lines and predicts a brand for
     each distinct description of unmatched lines.
 
-    Words and word pairs of the description are hashed into a sparse vector and a multinomial naive
-    Bayes model is fitted with Spark ML (a single distributed aggregation of term counts per
-    class). A fifth of the training descriptions, chosen by a hash of the text, is held out to
-    measure top-1 accuracy; the final model is then fitted on all examples and saved to
-    ``model_path`` as a pipeline that maps a description to ``PRED_BRAND_NM``.
+    Words and word pairs of the description are hashed into a sparse vector, weighted by inverse
+    document frequency, and a multinomial naive Bayes model is fitted with Spark ML (a distributed
+    aggregation of term weights per class; the model holds one row per brand). A fifth of the
+    training descriptions, chosen by a hash of the text, is held out to measure top-1 accuracy;
+    the final model is then fitted on all examples and saved to ``model_path`` as a pipeline that
+    maps a description to ``PRED_BRAND_NM``.
     """
     from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.feature import IndexToString, StringIndexer
     from pyspark.ml.functions import vector_to_array
 
-    examples = training_examples(lines, brand_rows)
-    indexer = StringIndexer(inputCol="BRAND_NM", outputCol="label").fit(examples)
-    labelled = indexer.transform(examples)
+    # The examples are one row per distinct (description, brand), bounded by the product catalogue
+    # rather than by the number of lines; they are materialised once because every model stage
+    # passes over them.
+    examples = cut_lineage(training_examples(lines, brand_rows))
     fold = F.pmod(F.xxhash64("ITEM_DESC"), F.lit(5))
-    train = labelled.where(fold != held_out_fifth)
-    test = labelled.where(fold == held_out_fifth)
-
-    # Brands absent from the training folds can never be predicted and count as misses.
-    scored = Pipeline(stages=_feature_stages(num_features)).fit(train).transform(test)
+    train = examples.where(fold != held_out_fifth)
+    test = examples.where(fold == held_out_fifth)
+
+    # Class indices must be those of the training fold: naive Bayes numbers classes by the labels
+    # it saw. A held-out brand never seen in training gets an extra index and counts as a miss.
+    fold_indexer = StringIndexer(inputCol="BRAND_NM", outputCol="label", handleInvalid="keep").fit(train)
+    fold_model = Pipeline(stages=_feature_stages(num_features)).fit(fold_indexer.transform(train))
+    scored = fold_model.transform(fold_indexer.transform(test))
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()["acc"]
     accuracy = float(acc) if acc is not None else 0.0
 
-    fitted = Pipeline(stages=_feature_stages(num_features)).fit(labelled)
+    indexer = StringIndexer(inputCol="BRAND_NM", outputCol="label").fit(examples)
+    fitted = Pipeline(stages=_feature_stages(num_features)).fit(indexer.transform(examples))
     serving = PipelineModel(stages=[
         *fitted.stages,
         IndexToString(inputCol="prediction", outputCol="PRED_BRAND_NM", labels=indexer.labels),
     ])
     if model_path:
         serving.write().overwrite().save(model_path)
+        metrics = examples.agg(
+            F.lit(accuracy).alias("HELD_OUT_ACCURACY"),
+            F.count_if(fold != held_out_fifth).alias("TRAIN_EXAMPLES"),
+            F.count_if(fold == held_out_fifth).alias("HELD_OUT_EXAMPLES"),
+            F.count_distinct("BRAND_NM").alias("BRANDS"),
+        )
+        metrics.write.mode("overwrite").parquet(f"{model_path.rstrip('/')}_metrics")
+    log.info("brand classifier held-out top-1 accuracy: %.4f", accuracy)
 
     targets = (
         unmatched_lines(lines, brand_rows).where(F.col("ITEM_DESC").isNotNull()).select("ITEM_DESC").distinct()

@@ -63,6 +63,20 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spreads rows over the session's parallelism when the scan yields too few partitions.
+
+    A small export file with one or two row groups is read by one or two tasks, which then also
+    parse every item list. A round-robin repartition of the raw rows (cheap next to the JSON parse)
+    lets every core take part. Large inputs already have many splits and are left alone, so no
+    shuffle is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass
 class Exports:
     """The four raw exports under one folder, read lazily with declared schemas."""
@@ -76,7 +90,7 @@ class Exports:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return self._read("receipts")
+        return spread_thin_input(self._read("receipts"))
 
     @cached_property
     def users(self) -> DataFrame:

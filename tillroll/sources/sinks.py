@@ -59,6 +59,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame, key: str) -> DataFrame:
+    """Writes ``df`` as a Parquet staging table in the shared checkpoint folder and reads it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes ``df`` only once and stores it columnar.
+    The staging folder is named by ``key`` and replaced on every call with that key, so callers
+    must use a key of their own per table they stage for.
+    """
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(df.sparkSession)}/tillroll/staging/{digest}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for a job's state under the shared checkpoint folder.
 
