@@ -34,6 +34,12 @@ class Model:
     def users(self) -> DataFrame:
         return model.users(self.raw.users)
 
+    @cached_property
+    def user_records(self) -> DataFrame:
+        """Typed user records before de-duplication: the same ids as ``users``, and a scan that
+        reads only the columns a job uses (sets of ids, roles)."""
+        return model.typed_users(self.raw.users)
+
     @cached_property
     def brands(self) -> DataFrame:
         return model.brands(self.raw.brands)
@@ -132,7 +138,7 @@ def new_user_brand_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def new_user_brand_transactions(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.new_user_brand_transactions(m.enriched, m.users)
+    return business.new_user_brand_transactions(m.enriched, m.user_records)
 
 
 def top_brands_latest_month(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +173,7 @@ def top_brand_spend_share(spark: SparkSession, root: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.user_activity_summary(m.latest, m.users)
+    return business.user_activity_summary(m.latest, m.user_records)
 
 
 def state_spend_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +214,7 @@ def category_code_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def user_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return quality.user_key_coverage(m.summary, m.users)
+    return quality.user_key_coverage(m.summary, m.user_records)
 
 
 def reconcile_receipt_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +278,7 @@ def barcode_match_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_user_ids(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return quality.orphan_user_ids(m.summary, m.users)
+    return quality.orphan_user_ids(m.summary, m.user_records)
 
 
 def orphan_barcodes(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +305,7 @@ def receipts_without_items(spark: SparkSession, root: str) -> DataFrame:
 
 def staff_receipts(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return quality.staff_receipts(m.summary, m.users)
+    return quality.staff_receipts(m.summary, m.user_records)
 
 
 def duplicate_receipt_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +346,7 @@ def resolve_ambiguous_barcodes(spark: SparkSession, root: str) -> DataFrame:
 
 def exclude_non_production(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return repair.exclude_non_production(m.lines, m.brands, m.users)
+    return repair.exclude_non_production(m.lines, m.brands, m.user_records)
 
 
 def backfill_category_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +359,7 @@ def clean_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_receipt_detail(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    detail = repair.clean_receipt_detail(m.lines, m.brands, m.users)
+    detail = repair.clean_receipt_detail(m.lines, m.brands, m.user_records)
     return write_table(detail, f"{output_root(spark, root)}/clean_receipt_detail")
 
 
@@ -399,3 +405,35 @@ def scan_day_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     return streaming.track_scan_day_totals(
         spark, root, f"{state}/current", f"{state}/totals", f"{state}/checkpoint"
     )
+
+
+# --- SQL access -----------------------------------------------------------------------------
+
+VIEW_NAMES = {
+    "lines": "RECEIPTS",
+    "users": "USERS",
+    "brands": "BRAND",
+    "summary": "RECEIPTS_SUMMARY",
+    "detail": "RECEIPTS_DTL",
+}
+
+
+def register_model_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Publishes the model over ``root`` as session temporary views for SQL users.
+
+    ``RECEIPTS`` (typed lines), ``USERS``, ``BRAND``, ``RECEIPTS_SUMMARY`` and ``RECEIPTS_DTL``
+    (detail with line keys) are lazy views: every query over them is planned by Spark from the raw
+    exports, with the same filters and column pruning as the DataFrame jobs. Existing views of
+    those names are replaced.
+    """
+    m = Model(spark, root)
+    frames = {
+        "RECEIPTS": m.lines,
+        "USERS": m.users,
+        "BRAND": m.brands,
+        "RECEIPTS_SUMMARY": m.summary,
+        "RECEIPTS_DTL": model.receipt_detail(m.lines, m.brands),
+    }
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return frames

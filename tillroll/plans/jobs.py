@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions import columns as C
 from tillroll.functions import spec
@@ -128,7 +127,7 @@ def receipt_lookup(raw_receipts: DataFrame, receipt_id: str) -> DataFrame:
 
 def data_quality_scorecard(spark: SparkSession, m) -> DataFrame:
     """Issue counts of every data-quality check, one row per check, computed in one job."""
-    coverage = quality.user_key_coverage(m.summary, m.users).select(
+    coverage = quality.user_key_coverage(m.summary, m.user_records).select(
         (F.col("user_cnt") - F.col("user_mtch_cnt")).alias("n")
     )
     placeholder = quality.placeholder_descriptions(m.lines).select(F.col("LINE_CNT").alias("n"))
@@ -153,9 +152,3 @@ def data_quality_scorecard(spark: SparkSession, m) -> DataFrame:
         for name, df in parts.items()
     ]
     return reduce(DataFrame.unionByName, counts)
-
-
-COUNT_SCHEMA = T.StructType([
-    T.StructField("TABLE_NAME", T.StringType(), False),
-    T.StructField("ROW_COUNT", T.LongType(), False),
-])
