@@ -102,6 +102,8 @@ def test_detail_exclusion_modes(docs):
     assert excluded.count() == 6
     r3 = rows(excluded.where("RECEIPT_ID = 'R3'"), "ITEM_BARCODE", "BRAND_NM")
     assert r3 == [("100", "ACME"), ("300", None)]
+    pair = model.receipt_detail(docs["lines"], docs["brands"], exclude=("300", "DUPE"), exclude_mode="pair")
+    assert rows(pair.where("RECEIPT_ID = 'R3'"), "ITEM_BARCODE", "BRAND_NM") == [("100", "ACME"), ("300", "CORA")]
 
 
 def test_line_keys(docs):

@@ -14,10 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import business, hierarchy, jobs, model, quality, repair, text
-from tillroll.sources import Exports, job_folder, warehouse_root, write_table
+from tillroll.sources import Exports, job_folder, stage, warehouse_root, write_table
 from tillroll.streaming import receipts as streaming
 
 
+# Item columns read by the spend, quantity and points aggregations.
+AGGREGATION_ITEMS = ("ITEM_BARCODE", "PURCH_QTY", "ITEM_FINAL_PRICE", "ITEM_PTS_EARN_QTY")
+
+
 class Model:
     """The model relations over one folder of raw exports, built lazily and shared by jobs."""
 
@@ -48,10 +52,15 @@ class Model:
     def summary(self) -> DataFrame:
         return model.receipt_summary(self.raw.receipts)
 
+    def lines_with(self, *item_columns: str) -> DataFrame:
+        """Typed lines with only the named item columns parsed (all header columns kept)."""
+        return model.receipt_lines(self.raw.receipts, item_columns=item_columns)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        """Lines joined to their brands, without the line key (enough for aggregations)."""
-        return model.enrich_lines(self.lines, self.brands)
+        """Lines joined to their brands, without the line key, parsing only the item fields the
+        aggregations use."""
+        return model.enrich_lines(self.lines_with(*AGGREGATION_ITEMS), self.brands)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -163,12 +172,12 @@ def category_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def cpg_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.cpg_spend_by_month(m.lines, m.brands)
+    return business.cpg_spend_by_month(m.lines_with(*AGGREGATION_ITEMS), m.brands)
 
 
 def top_brand_spend_share(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.top_brand_spend_share(m.lines, m.brands)
+    return business.top_brand_spend_share(m.lines_with(*AGGREGATION_ITEMS), m.brands)
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +196,7 @@ def signup_cohort_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return business.review_reason_counts(Model(spark, root).lines)
+    return business.review_reason_counts(Model(spark, root).lines_with("FETCH_REVIEW_NEED_IND", "FETCH_REVIEW_NEED_RSN"))
 
 
 def bonus_points_by_reason(spark: SparkSession, root: str) -> DataFrame:
@@ -273,7 +282,7 @@ def missing_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def barcode_match_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return quality.barcode_match_rate_by_month(m.lines, m.brands)
+    return quality.barcode_match_rate_by_month(m.lines_with("ITEM_BARCODE"), m.brands)
 
 
 def orphan_user_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -283,12 +292,12 @@ def orphan_user_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_barcodes(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return quality.orphan_barcodes(m.lines, m.brands)
+    return quality.orphan_barcodes(m.lines_with("ITEM_BARCODE"), m.brands)
 
 
 def redundant_column_pairs(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return quality.redundant_column_pairs(m.brands, m.lines)
+    return quality.redundant_column_pairs(m.brands, m.lines_with("ITEM_DISCNT_PRICE", "ITEM_PRICE", "PRICE_AFTER_COUPON", "ITEM_NBR_TXT", "ITEM_BARCODE"))
 
 
 def brand_code_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +305,7 @@ def brand_code_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def placeholder_descriptions(spark: SparkSession, root: str) -> DataFrame:
-    return quality.placeholder_descriptions(Model(spark, root).lines)
+    return quality.placeholder_descriptions(Model(spark, root).lines_with("ITEM_DESC"))
 
 
 def receipts_without_items(spark: SparkSession, root: str) -> DataFrame:
@@ -322,6 +331,9 @@ def login_before_signup(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
+    # Ten checks read the lines; parse the receipts once into a staged table they all share.
+    m.lines = stage(m.lines, f"scorecard-lines:{root}")
+    m.enriched = model.enrich_lines(m.lines, m.brands)
     card = jobs.data_quality_scorecard(spark, m)
     return write_table(card, f"{output_root(spark, root)}/data_quality_scorecard")
 
@@ -354,7 +366,7 @@ def backfill_category_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_descriptions(spark: SparkSession, root: str) -> DataFrame:
-    return repair.clean_descriptions(Model(spark, root).lines)
+    return repair.clean_descriptions(Model(spark, root).lines_with("ITEM_DESC"))
 
 
 def clean_receipt_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -376,13 +388,13 @@ def brand_family_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_from_description(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return text.brand_from_description(m.lines, m.brands)
+    return text.brand_from_description(m.lines_with("ITEM_BARCODE", "ITEM_DESC"), m.brands)
 
 
 def brand_classifier_from_description(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     result = text.train_brand_classifier(
-        m.lines, m.brands, model_path=f"{output_root(spark, root)}/brand_classifier"
+        m.lines_with("ITEM_BARCODE", "ITEM_DESC"), m.brands, model_path=f"{output_root(spark, root)}/brand_classifier"
     )
     return result.predictions
 

@@ -29,20 +29,32 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _latest_rows(rows: DataFrame, key: str, version: str, one_row_per_key: bool) -> DataFrame:
+def _latest_one_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per key: the greatest (version, payload) struct, a partial aggregation, so copies
+    fold on every task before the shuffle."""
     payload = [c for c in rows.columns if c not in (key, version)]
-    if one_row_per_key:
-        # The greatest (version, payload) struct: a partial aggregation, so copies fold map-side.
-        best = rows.groupBy(key).agg(F.max(F.struct(version, *payload)).alias("__v"))
-        return best.select(key, *[F.col("__v").getField(c).alias(c) for c in (version, *payload)]).select(*rows.columns)
-    distinct_rows = rows.distinct()
-    winners = distinct_rows.groupBy(key).agg(F.max(version).alias("__win"))
-    return (
-        distinct_rows.join(winners, key)
-        .where(F.col(version) == F.col("__win"))
-        .drop("__win")
-        .select(*rows.columns)
+    best = rows.groupBy(key).agg(F.max(F.struct(version, *payload)).alias("__v"))
+    return best.select(key, *[F.col("__v").getField(c).alias(c) for c in (version, *payload)]).select(*rows.columns)
+
+
+def _merge_row_sets(stored: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
+    """Per key, the row set of the greatest version; stored rows win ties with incoming ones.
+
+    Winners are found on narrow (key, version) pairs. Stored rows, already distinct, only pass a
+    semi join; only the incoming batch is de-duplicated, so copies in it count once.
+    """
+    incoming = incoming.distinct()
+    stored_versions = stored.select(key, version).distinct()
+    incoming_versions = incoming.select(key, version).distinct()
+    winners = (
+        stored_versions.unionByName(incoming_versions)
+        .groupBy(key)
+        .agg(F.max(version).alias(version))
     )
+    keep_stored = stored.join(winners, [key, version], "left_semi")
+    new_winners = winners.join(stored_versions, [key, version], "left_anti")
+    keep_incoming = incoming.join(new_winners, [key, version], "left_semi")
+    return keep_stored.unionByName(keep_incoming)
 
 
 def upsert_latest(
@@ -62,14 +74,21 @@ def upsert_latest(
     """
     tagged = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     if not _table_exists(spark, table_path):
-        merged = _latest_rows(tagged, key, version, one_row_per_key)
+        empty = tagged.limit(0)
+        merged = (
+            _latest_one_per_key(tagged, key, version) if one_row_per_key
+            else _merge_row_sets(empty, tagged, key, version)
+        )
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
         return
     current = spark.read.parquet(table_path).select(*tagged.columns)
     # At most ``buckets`` rows, so the broadcast is bounded by construction.
     touched = tagged.select(BUCKET).distinct()
     stored = current.join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = _latest_rows(stored.unionByName(tagged), key, version, one_row_per_key)
+    if one_row_per_key:
+        merged = _latest_one_per_key(stored.unionByName(tagged), key, version)
+    else:
+        merged = _merge_row_sets(stored, tagged, key, version)
     # Materialised before the overwrite: the new buckets are computed from the files they replace.
     merged = stage(merged, f"upsert:{table_path}")
     (

@@ -25,11 +25,16 @@ HEADER_COLUMNS = tuple(f.column for f in spec.RECEIPT_HEADER)
 ITEM_COLUMNS = tuple(f.column for f in spec.RECEIPT_ITEM)
 
 
-def item_array(raw: DataFrame):
-    """The raw item list as an array of item structs, parsing JSON array text when needed."""
+def item_array(raw: DataFrame, fields=spec.RECEIPT_ITEM):
+    """The raw item list as an array of item structs, parsing JSON array text when needed.
+
+    Only the given item fields are parsed: Spark does not prune the schema of a JSON parse that
+    feeds an explode, so narrowing it here saves materialising fields a job never reads.
+    """
     items = F.col(spec.ITEM_LIST)
     if isinstance(raw.schema[spec.ITEM_LIST].dataType, T.StringType):
-        return F.from_json(items, spec.item_list_schema())
+        schema = T.ArrayType(T.StructType([T.StructField(f.raw, T.StringType(), True) for f in fields]), True)
+        return F.from_json(items, schema)
     return items
 
 
@@ -44,21 +49,26 @@ def typed_header(raw_prefix: str = "") -> list:
     return [C.typed(f, F.col(f"{raw_prefix}`{f.raw}`")) for f in spec.RECEIPT_HEADER]
 
 
-def receipt_lines(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
+def receipt_lines(raw: DataFrame, keep_empty: bool = False, item_columns=None) -> DataFrame:
     """Flattens raw receipts into one typed row per item line (L).
 
     Receipts whose item list is null or empty give no rows, unless ``keep_empty``, in which case
     they give one row whose item columns and ``ITEM_POS`` are null. Repeated receipt rows give
-    repeated lines.
+    repeated lines. ``item_columns`` optionally limits the item columns produced (and parsed) to
+    those a job needs; all header columns and ``ITEM_POS`` are always present.
     """
+    fields = spec.RECEIPT_ITEM
+    if item_columns is not None:
+        wanted = set(item_columns)
+        fields = tuple(f for f in spec.RECEIPT_ITEM if f.column in wanted)
     explode = F.posexplode_outer if keep_empty else F.posexplode
     exploded = raw.select(
         *[F.col(f"`{f.raw}`") for f in spec.RECEIPT_HEADER],
-        explode(item_array(raw)).alias("__pos", "__item"),
+        explode(item_array(raw, fields)).alias("__pos", "__item"),
     )
     return exploded.select(
         *typed_header(),
-        *[C.typed(f, F.col("__item").getField(f.raw)) for f in spec.RECEIPT_ITEM],
+        *[C.typed(f, F.col("__item").getField(f.raw)) for f in fields],
         (F.col("__pos") + 1).cast("int").alias(spec.ITEM_POS),
     )
 
@@ -97,38 +107,51 @@ def receipt_summary(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
     return headers.select(*spec.SUMMARY_COLUMNS).distinct()
 
 
-def brand_lookup(brand_rows: DataFrame, exclude: tuple[str, str] | None = None) -> DataFrame:
+def brand_lookup(
+    brand_rows: DataFrame, exclude: tuple[str, str] | None = None, exclude_mode: str = "either"
+) -> DataFrame:
     """The columns of B needed to enrich lines, keyed by a non-null barcode.
 
-    With ``exclude = (barcode, name)`` a brand row joins only when both its barcode differs from
-    the barcode and its name differs from the name; a null name therefore never joins.
+    With ``exclude = (barcode, name)`` and ``exclude_mode="either"`` a brand row joins only when
+    both its barcode differs from the barcode and its name differs from the name (so a null name
+    never joins); with ``exclude_mode="pair"`` only the brand record with exactly that barcode and
+    name is left out.
     """
     b = brand_rows.select("ITEM_BARCODE", "BRAND_ID", "BRAND_NM", "CATEGORY_NM").where(
         F.col("ITEM_BARCODE").isNotNull()
     )
     if exclude is not None:
         barcode, name = exclude
-        b = b.where((F.col("ITEM_BARCODE") != F.lit(barcode)) & (F.col("BRAND_NM") != F.lit(name)))
+        if exclude_mode == "either":
+            b = b.where((F.col("ITEM_BARCODE") != F.lit(barcode)) & (F.col("BRAND_NM") != F.lit(name)))
+        elif exclude_mode == "pair":
+            b = b.where(~(F.col("ITEM_BARCODE").eqNullSafe(F.lit(barcode)) & F.col("BRAND_NM").eqNullSafe(F.lit(name))))
+        else:
+            raise ValueError("exclude_mode must be 'either' or 'pair'")
     return b
 
 
-def enrich_lines(lines: DataFrame, brand_rows: DataFrame, exclude: tuple[str, str] | None = None) -> DataFrame:
+def enrich_lines(
+    lines: DataFrame, brand_rows: DataFrame, exclude: tuple[str, str] | None = None, exclude_mode: str = "either"
+) -> DataFrame:
     """L left-joined to B on the barcode: one row per matching brand row, or one with null brand.
 
     The brand side is a bounded reference table and is broadcast after a size check, so the lines
     are never shuffled for this join and a hot barcode costs nothing extra.
     """
-    lookup = broadcast_if_small(brand_lookup(brand_rows, exclude))
+    lookup = broadcast_if_small(brand_lookup(brand_rows, exclude, exclude_mode))
     return lines.join(lookup, "ITEM_BARCODE", "left")
 
 
-def receipt_detail(lines: DataFrame, brand_rows: DataFrame, exclude: tuple[str, str] | None = None) -> DataFrame:
+def receipt_detail(
+    lines: DataFrame, brand_rows: DataFrame, exclude: tuple[str, str] | None = None, exclude_mode: str = "either"
+) -> DataFrame:
     """Receipt detail (D): enriched lines with the key ``RECEIPT_DTL_ID``.
 
     The key is the receipt id followed by the row number within the receipt, ordered by barcode
     (nulls first), item position and brand id.
     """
-    return add_line_key(enrich_lines(lines, brand_rows, exclude))
+    return add_line_key(enrich_lines(lines, brand_rows, exclude, exclude_mode))
 
 
 def add_line_key(enriched: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tillroll.sources.exports import (
     read_user_documents,
     table_path,
 )
-from tillroll.sources.sinks import checkpoint_root, cut_lineage, job_folder, warehouse_root, write_table
+from tillroll.sources.sinks import checkpoint_root, cut_lineage, job_folder, stage, warehouse_root, write_table
 
 __all__ = [
     "Exports",
@@ -19,6 +19,7 @@ __all__ = [
     "read_receipt_documents",
     "read_table",
     "read_user_documents",
+    "stage",
     "table_path",
     "warehouse_root",
     "write_table",
