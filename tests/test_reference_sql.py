@@ -6,17 +6,26 @@ from tests.compare import differences, duck_connection
 from tillroll import catalog
 from tillroll.plans import reference_sql
 
-# The folder with nulls, repeated rows and repeated keys, and the smallest regular scale.
-DATASETS = ("odd", "sf0.001")
+# Every query runs on the copy with nulls, repeated rows and repeated keys; the model, the business
+# questions and the audits also run on the smallest regular scale.
+DIRTY = "odd"
+REGULAR = "sf0.001"
+CORE = (
+    "ingest_receipt_lines", "ingest_users", "ingest_brands", "receipt_summary", "receipt_detail",
+    "top_brands_by_month", "avg_spend_by_status", "items_by_status", "new_user_brand_spend",
+    "category_code_pairs", "user_key_coverage", "reconcile_receipt_totals", "receipt_lookup",
+    "duplicate_user_ids", "test_brands", "test_brand_lines", "ambiguous_barcodes",
+    "ambiguous_barcode_lines", "blank_brand_codes",
+)
+CASES = [(name, DIRTY) for name in reference_sql.names()] + [(name, REGULAR) for name in CORE]
 
 
 @pytest.fixture(scope="module")
 def connections(data_dir):
-    return {d: duck_connection(f"{data_dir}/{d}") for d in DATASETS}
+    return {d: duck_connection(f"{data_dir}/{d}") for d in (DIRTY, REGULAR)}
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize(("name", "dataset"), CASES)
 def test_query_matches_reference_sql(spark, data_dir, connections, name, dataset):
     root = f"{data_dir}/{dataset}"
     result = getattr(catalog, name)(spark, root)

@@ -106,17 +106,17 @@ def top_brands_latest_month(detail: DataFrame, metric: str = "receipts", k: int
     """Top ``k`` brands of the latest scan month that has a known brand."""
     if metric not in _METRICS:
         raise ValueError(f"metric must be one of {sorted(_METRICS)}")
-    rows = known_brand_rows(detail)
-    # One row, so broadcasting it is bounded by construction.
-    latest = rows.agg(F.max("MNTH_DT").alias("MNTH_DT"))
-    in_latest = rows.join(F.broadcast(latest), "MNTH_DT")
-    per_brand = in_latest.groupBy("MNTH_DT", "BRAND_NM").agg(
+    # Aggregate every month first: the latest month is then read off the small aggregate, and both
+    # uses share one shuffle, so the lines are read once.
+    per_brand = known_brand_rows(detail).groupBy("MNTH_DT", "BRAND_NM").agg(
         F.count_distinct("RECEIPT_ID").alias("RECEIPT_CNT"),
         F.sum("PURCH_QTY").cast("bigint").alias("UNITS"),
         _sum_spend(),
     )
+    # One row, so broadcasting it is bounded by construction.
+    latest = per_brand.agg(F.max("MNTH_DT").alias("MNTH_DT"))
     ranked = top_k_per_group(
-        per_brand,
+        per_brand.join(F.broadcast(latest), "MNTH_DT"),
         ["MNTH_DT"],
         [F.col(_METRICS[metric]).desc_nulls_last(), F.col("TTL_SPEND").desc_nulls_last(), F.col("BRAND_NM").asc()],
         k,

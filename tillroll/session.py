@@ -3,7 +3,7 @@
 The jobs never change the settings of a session they are handed. This helper builds a session for
 local runs and command-line use with the settings they assume: UTC for every day and month
 boundary, adaptive query execution (runtime re-planning, skew-join splitting, partition
-coalescing) and no web UI.
+coalescing), a RocksDB store for streaming state and no web UI.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Keyed streaming state (one entry per receipt) grows with the data; RocksDB keeps it off-heap
+    # and on local disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
