@@ -158,3 +158,17 @@ def test_audits(docs):
 def test_receipts_without_items(docs):
     got = rows(quality.receipts_without_items(docs["receipts"]), "RECEIPT_ID", "LIST_STATE")
     assert got == [("R5", "EMPTY"), ("R6", "NULL")]
+
+
+def test_imported_documents_feed_the_jobs(spark, docs, scratch):
+    from tests.compare import rows_of
+    from tillroll import catalog
+    from tillroll.sources import import_documents
+
+    folder = f"{scratch}/documents"
+    out = f"{scratch}/imported"
+    import_documents(spark, f"{folder}/receipts.json.gz", f"{folder}/users.json", f"{folder}/brands.json", out)
+    assert rows_of(catalog.top_brands_by_month(spark, out).collect()) == rows_of(
+        business.top_brands_by_month(docs["detail"]).collect())
+    assert rows_of(catalog.ingest_receipt_lines(spark, out).collect()) == rows_of(docs["lines"].collect())
+    assert catalog.receipts_without_items(spark, out).count() == 2

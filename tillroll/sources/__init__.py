@@ -2,6 +2,7 @@
 
 from tillroll.sources.exports import (
     Exports,
+    import_documents,
     read_brand_documents,
     read_receipt_documents,
     read_table,
@@ -14,6 +15,7 @@ __all__ = [
     "Exports",
     "checkpoint_root",
     "cut_lineage",
+    "import_documents",
     "job_folder",
     "read_brand_documents",
     "read_receipt_documents",

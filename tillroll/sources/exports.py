@@ -174,3 +174,29 @@ def read_brand_documents(spark: SparkSession, path: str) -> DataFrame:
         cpg.getField("$id").getField("$oid").alias("cpg_id"),
         cpg.getField("$ref").alias("cpg_ref"),
     ).select(*[f.name for f in spec.brand_schema().fields])
+
+
+def import_documents(
+    spark: SparkSession, receipts_path: str, users_path: str, brands_path: str, out_root: str,
+    brand_parents_path: str | None = None,
+) -> Exports:
+    """Converts document-store JSON exports into the flat Parquet layout the jobs read.
+
+    Ids and instants are unwrapped, the receipt item list is kept as JSON array text (exactly the
+    item objects, so nothing is typed or lost on import) and each table is written as
+    ``<out_root>/<name>.parquet``, replacing any earlier import. An optional brand parent list in
+    JSON lines is copied as well; without one an empty list is written.
+    """
+    out = out_root.rstrip("/")
+    receipts = read_receipt_documents(spark, receipts_path).withColumn(
+        spec.ITEM_LIST, F.to_json(F.col(spec.ITEM_LIST))
+    )
+    receipts.write.mode("overwrite").parquet(table_path(out, "receipts"))
+    read_user_documents(spark, users_path).write.mode("overwrite").parquet(table_path(out, "users"))
+    read_brand_documents(spark, brands_path).write.mode("overwrite").parquet(table_path(out, "brands"))
+    if brand_parents_path:
+        parents = spark.read.schema(spec.brand_parent_schema()).json(brand_parents_path)
+    else:
+        parents = spark.createDataFrame([], spec.brand_parent_schema())
+    parents.write.mode("overwrite").parquet(table_path(out, "brand_parents"))
+    return Exports(spark, out)
