@@ -66,6 +66,11 @@ class Model:
     def latest(self) -> DataFrame:
         return model.latest_versions(self.raw.receipts)
 
+    def latest_with(self, *columns: str) -> DataFrame:
+        """Current receipt versions carrying only the named header columns (no item count), so the
+        scan skips the item-list text."""
+        return model.latest_versions(self.raw.receipts, columns=columns, item_count=False)
+
     @cached_property
     def one_user(self) -> DataFrame:
         return repair.users_one_per_id(self.raw.users)
@@ -163,7 +168,9 @@ def brand_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return business.status_monthly_summary(Model(spark, root).latest)
+    return business.status_monthly_summary(
+        Model(spark, root).latest_with("SCAN_UTC_TMS", "RECEIPT_STATUS", "TTL_SPENT_AMT", "TTL_PURCH_ITEM_QTY")
+    )
 
 
 def category_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -182,17 +189,17 @@ def top_brand_spend_share(spark: SparkSession, root: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.user_activity_summary(m.latest, m.user_records)
+    return business.user_activity_summary(m.latest_with("USER_ID", "SCAN_UTC_TMS", "TTL_SPENT_AMT"), m.user_records)
 
 
 def state_spend_summary(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.state_spend_summary(m.latest, m.one_user)
+    return business.state_spend_summary(m.latest_with("USER_ID", "TTL_SPENT_AMT"), m.one_user)
 
 
 def signup_cohort_spend(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return business.signup_cohort_spend(m.latest, m.one_user)
+    return business.signup_cohort_spend(m.latest_with("USER_ID", "SCAN_UTC_TMS", "TTL_SPENT_AMT"), m.one_user)
 
 
 def review_reason_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +207,9 @@ def review_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bonus_points_by_reason(spark: SparkSession, root: str) -> DataFrame:
-    return business.bonus_points_by_reason(Model(spark, root).latest)
+    return business.bonus_points_by_reason(
+        Model(spark, root).latest_with("TTL_BONUS_PTS_EARN_RSN", "TTL_BONUS_PTS_EARN_QTY", "USER_ID")
+    )
 
 
 def approx_distinct_users_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -208,11 +217,11 @@ def approx_distinct_users_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_spend_quantiles_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return business.approx_spend_quantiles_by_status(Model(spark, root).latest)
+    return business.approx_spend_quantiles_by_status(Model(spark, root).latest_with("RECEIPT_STATUS", "TTL_SPENT_AMT"))
 
 
 def finish_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return business.finish_latency_quantiles(Model(spark, root).latest)
+    return business.finish_latency_quantiles(Model(spark, root).latest_with("SCAN_UTC_TMS", "FINISH_UTC_TMS"))
 
 
 # --- quality --------------------------------------------------------------------------------

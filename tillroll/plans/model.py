@@ -38,7 +38,7 @@ def item_array(raw: DataFrame, fields=spec.RECEIPT_ITEM):
     return items
 
 
-def item_count(raw: DataFrame):
+def item_count_of(raw: DataFrame):
     """Number of elements of the raw item list; null for a null (or unparsable) list."""
     if isinstance(raw.schema[spec.ITEM_LIST].dataType, T.StringType):
         return F.json_array_length(F.col(spec.ITEM_LIST))
@@ -90,7 +90,7 @@ def brands(raw: DataFrame) -> DataFrame:
 
 def receipt_headers(raw: DataFrame) -> DataFrame:
     """Typed header columns of every raw receipt row, in summary order, plus the item count."""
-    return raw.select(*typed_header(), item_count(raw).alias("ITEM_CNT")).select(
+    return raw.select(*typed_header(), item_count_of(raw).alias("ITEM_CNT")).select(
         *spec.SUMMARY_COLUMNS, "ITEM_CNT"
     )
 
@@ -172,18 +172,28 @@ def add_line_key(enriched: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, columns=None, item_count: bool = True) -> DataFrame:
     """One current header row per receipt: the version with the greatest modify time.
 
     A single aggregation: ``max_by`` is computed partially on every task before the shuffle, so a
     receipt exported many times, or arriving late, costs one row per task. Versions with equal
     modify times are copies of one another, so which copy wins does not matter.
+
+    ``columns`` limits the header columns carried (``RECEIPT_ID`` is always kept) and
+    ``item_count=False`` drops ``ITEM_CNT``. Fields inside the aggregated struct cannot be pruned
+    by the optimizer, so naming them here keeps the scan from reading the item-list text when a job
+    does not need it.
     """
-    headers = receipt_headers(raw)
-    payload = [c for c in (*spec.SUMMARY_COLUMNS, "ITEM_CNT") if c != "RECEIPT_ID"]
+    wanted = spec.SUMMARY_COLUMNS if columns is None else [c for c in spec.SUMMARY_COLUMNS if c in set(columns)]
+    payload = [c for c in wanted if c != "RECEIPT_ID"]
+    by_name = {f.column: f for f in spec.RECEIPT_HEADER}
+    needed = {"RECEIPT_ID", "MODIFY_UTC_TMS", *payload}
+    typed = [C.typed(by_name[c], F.col(f"`{by_name[c].raw}`")) for c in spec.SUMMARY_COLUMNS if c in needed]
+    if item_count:
+        typed.append(item_count_of(raw).cast("int").alias("ITEM_CNT"))
+        payload = [*payload, "ITEM_CNT"]
+    headers = raw.select(*typed)
     best = headers.groupBy("RECEIPT_ID").agg(
         F.max_by(F.struct(*payload), F.col("MODIFY_UTC_TMS")).alias("__v")
     )
-    return best.select("RECEIPT_ID", *[F.col("__v").getField(c).alias(c) for c in payload]).select(
-        *spec.SUMMARY_COLUMNS, F.col("ITEM_CNT").cast("int").alias("ITEM_CNT")
-    )
+    return best.select("RECEIPT_ID", *[F.col("__v").getField(c).alias(c) for c in payload])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import columns as C
 from tillroll.functions import spec
 from tillroll.operators import anti_join, broadcast_if_small, semi_join
-from tillroll.plans.model import item_count, receipt_headers
+from tillroll.plans.model import item_count_of, receipt_headers
 
 TEST_MARKER = "TEST"
 DEFAULT_PLACEHOLDERS = ("ITEM NOT FOUND",)
@@ -274,7 +274,7 @@ def placeholder_descriptions(lines: DataFrame, placeholders=DEFAULT_PLACEHOLDERS
 
 def receipts_without_items(raw_receipts: DataFrame) -> DataFrame:
     """Receipt rows whose item list is null ('NULL') or has no elements ('EMPTY')."""
-    n = item_count(raw_receipts)
+    n = item_count_of(raw_receipts)
     by_name = {f.column: f for f in spec.RECEIPT_HEADER}
     typed = {c: C.typed(by_name[c], F.col(f"`{by_name[c].raw}`")) for c in ("RECEIPT_ID", "RECEIPT_STATUS", "TTL_SPENT_AMT", "SCAN_UTC_TMS")}
     state = F.when(n.isNull(), F.lit("NULL")).when(n == 0, F.lit("EMPTY"))
