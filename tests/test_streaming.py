@@ -36,13 +36,20 @@ def _arrive(folder, part):
 def test_streams_resume_without_loss_or_duplicates(spark, source, scratch):
     folder, raw = source
     state = f"{scratch}/stream-state"
-    run_lines = lambda: streaming.ingest_receipt_lines(
-        spark, folder, f"{state}/lines", f"{state}/lines-ckpt", pattern="receipts-*.parquet", max_files_per_trigger=1)
-    run_status = lambda: streaming.track_receipt_status(
-        spark, folder, f"{state}/status", f"{state}/status-ckpt", pattern="receipts-*.parquet", max_files_per_trigger=1)
-    run_days = lambda: streaming.track_scan_day_totals(
-        spark, folder, f"{state}/current", f"{state}/totals", f"{state}/days-ckpt", pattern="receipts-*.parquet",
-        max_files_per_trigger=1)
+    pattern = "receipts-*.parquet"
+
+    def run_lines():
+        return streaming.ingest_receipt_lines(
+            spark, folder, f"{state}/lines", f"{state}/lines-ckpt", pattern=pattern, max_files_per_trigger=1)
+
+    def run_status():
+        return streaming.track_receipt_status(
+            spark, folder, f"{state}/status", f"{state}/status-ckpt", pattern=pattern, max_files_per_trigger=1)
+
+    def run_days():
+        return streaming.track_scan_day_totals(
+            spark, folder, f"{state}/current", f"{state}/totals", f"{state}/days-ckpt", pattern=pattern,
+            max_files_per_trigger=1)
 
     _arrive(folder, "part1")
     run_lines(), run_status(), run_days()
