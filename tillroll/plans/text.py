@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.operators import anti_join, broadcast_if_small
-from tillroll.sources.sinks import cut_lineage
+from tillroll.sources.sinks import stage
 
 log = logging.getLogger(__name__)
 
@@ -136,10 +136,14 @@ def train_brand_classifier(
     from pyspark.ml.feature import IndexToString, StringIndexer
     from pyspark.ml.functions import vector_to_array
 
-    # The examples are one row per distinct (description, brand), bounded by the product catalogue
-    # rather than by the number of lines; they are materialised once because every model stage
-    # passes over them.
-    examples = cut_lineage(training_examples(lines, brand_rows))
+    # Distinct (barcode, description) pairs are bounded by the product catalogue rather than by the
+    # number of lines. They are staged once: the examples, every model stage that passes over them
+    # and the prediction targets all read this small table instead of re-parsing the receipts.
+    pairs = stage(
+        lines.where(F.col("ITEM_DESC").isNotNull()).select("ITEM_BARCODE", "ITEM_DESC").distinct(),
+        f"brand-classifier-pairs:{model_path}",
+    )
+    examples = stage(training_examples(pairs, brand_rows), f"brand-classifier-examples:{model_path}")
     fold = F.pmod(F.xxhash64("ITEM_DESC"), F.lit(5))
     train = examples.where(fold != held_out_fifth)
     test = examples.where(fold == held_out_fifth)
@@ -169,9 +173,7 @@ def train_brand_classifier(
         metrics.write.mode("overwrite").parquet(f"{model_path.rstrip('/')}_metrics")
     log.info("brand classifier held-out top-1 accuracy: %.4f", accuracy)
 
-    targets = (
-        unmatched_lines(lines, brand_rows).where(F.col("ITEM_DESC").isNotNull()).select("ITEM_DESC").distinct()
-    )
+    targets = unmatched_lines(pairs, brand_rows).select("ITEM_DESC").distinct()
     out = serving.transform(targets).select(
         "ITEM_DESC",
         "PRED_BRAND_NM",
