@@ -82,13 +82,16 @@ def upsert_latest(
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
         return
     current = spark.read.parquet(table_path).select(*tagged.columns)
+    # Reduce the batch first (latest row per key, or distinct rows) and take the touched buckets
+    # from the reduced batch, so the batch is computed once for both uses.
+    reduced = _latest_one_per_key(tagged, key, version) if one_row_per_key else tagged.distinct()
     # At most ``buckets`` rows, so the broadcast is bounded by construction.
-    touched = tagged.select(BUCKET).distinct()
+    touched = reduced.select(BUCKET).distinct()
     stored = current.join(F.broadcast(touched), BUCKET, "left_semi")
     if one_row_per_key:
-        merged = _latest_one_per_key(stored.unionByName(tagged), key, version)
+        merged = _latest_one_per_key(stored.unionByName(reduced), key, version)
     else:
-        merged = _merge_row_sets(stored, tagged, key, version)
+        merged = _merge_row_sets(stored, reduced, key, version)
     # Materialised before the overwrite: the new buckets are computed from the files they replace.
     merged = stage(merged, f"upsert:{table_path}")
     (
