@@ -422,7 +422,8 @@ def receipt_status_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_day_totals_stream(spark: SparkSession, root: str) -> DataFrame:
-    state = job_folder(spark, "scan_day_totals_stream", root)
+    # The state layout is versioned in the folder name, so a changed layout never reads old state.
+    state = job_folder(spark, "scan_day_totals_stream-v2", root)
     return streaming.track_scan_day_totals(
         spark, root, f"{state}/current", f"{state}/totals", f"{state}/checkpoint"
     )

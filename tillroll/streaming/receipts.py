@@ -8,9 +8,9 @@ job restarts where it left off:
   micro-batch land exactly once, however often it is replayed;
 * ``track_receipt_status`` keeps the latest version of every receipt in keyed streaming state and
   upserts the changed receipts into a current-status table;
-* ``track_scan_day_totals`` keeps the latest version of every receipt the same way and refreshes
-  the daily totals of every day a changed receipt left or entered, so a late row updates its day
-  however late it arrives.
+* ``track_scan_day_totals`` keeps the latest version of every receipt the same way, turns each
+  change into +1/-1 deltas per (scan day, user) and rewrites only the days they touch, so a late
+  row updates its day however late it arrives.
 
 Each job runs with an ``availableNow`` trigger (process everything present, then stop), which suits
 scheduled runs; the same plans run continuously with a processing-time trigger.
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.functions import spec
-from tillroll.operators.merge import BUCKET, read_merged, upsert_latest
+from tillroll.operators.merge import BUCKET, DEFAULT_BUCKETS, read_merged, upsert_latest
 from tillroll.plans import model
-from tillroll.sources.sinks import cut_lineage
+from tillroll.sources.sinks import stage
 
 DEFAULT_PATTERN = "receipts*.parquet"
 STATUS_COLUMNS = ("RECEIPT_ID", "RECEIPT_STATUS", "MODIFY_UTC_TMS", "FINISH_UTC_TMS", "SCAN_UTC_TMS")
@@ -107,16 +107,20 @@ def track_receipt_status(
     return read_merged(spark, table_dir).select(*STATUS_COLUMNS)
 
 
-def _day_totals(current: DataFrame) -> DataFrame:
-    return (
-        current.withColumn("SCAN_DT", C.utc_day("SCAN_UTC_TMS"))
-        .groupBy("SCAN_DT")
-        .agg(
-            F.count(F.lit(1)).alias("RECEIPT_CNT"),
-            F.count_distinct("USER_ID").alias("USER_CNT"),
-            F.sum("TTL_SPENT_AMT").cast("decimal(28,2)").alias("TTL_SPENT_AMT"),
+def _day_user_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
+    """Per (scan day, user): receipts, spend and set-spend counts to add, from the versions that
+    replace earlier ones (+1) and the versions they replace (-1)."""
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(
+            C.utc_day("SCAN_UTC_TMS").alias("SCAN_DT"),
+            "USER_ID",
+            F.lit(sign).cast("bigint").alias("RECEIPTS"),
+            (F.col("TTL_SPENT_AMT") * F.lit(sign)).cast("decimal(28,2)").alias("SPENT"),
+            F.when(F.col("TTL_SPENT_AMT").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("SPENT_SET"),
         )
-    )
+
+    return signed(changed, 1).unionByName(signed(previous, -1))
 
 
 def track_scan_day_totals(
@@ -130,38 +134,66 @@ def track_scan_day_totals(
 ) -> DataFrame:
     """Daily receipts, users and spend by UTC scan day, each receipt counted by its latest version.
 
-    Every micro-batch upserts the changed receipts into the current-receipt table at ``state_dir``,
-    then recomputes the totals of the days those receipts left or entered and overwrites just
-    those day partitions of the totals table. A day left without receipts keeps a zero row, which
-    readers skip.
+    Every micro-batch carries the receipts whose latest version changed. Their previous versions are
+    looked up in the current-receipt table at ``state_dir`` (only the key buckets they fall in are
+    read), each change becomes a +1 for the new version's (day, user) and a -1 for the old one's,
+    and only the day partitions those deltas touch are rewritten in the (day, user) table at
+    ``totals_dir``. Daily totals are read from that table: receipts and spend are sums, users are
+    the (day, user) pairs with receipts left. A late row updates its day however late it arrives;
+    a replayed micro-batch finds its versions already stored and changes nothing.
     """
     changed = _latest_per_receipt(receipt_file_stream(spark, source_dir, pattern, max_files_per_trigger), DAY_STATE_COLUMNS)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.select(*DAY_STATE_COLUMNS)
-        keys = rows.select("RECEIPT_ID").distinct()
+        rows = batch.select(*DAY_STATE_COLUMNS).withColumn(
+            BUCKET, F.pmod(F.xxhash64("RECEIPT_ID"), F.lit(DEFAULT_BUCKETS)).cast("int")
+        )
         try:
-            before = session.read.parquet(state_dir).join(keys, "RECEIPT_ID", "left_semi")
-            old_days = before.select(C.utc_day("SCAN_UTC_TMS").alias("SCAN_DT"))
-        except Exception:  # no state table yet
-            old_days = None
-        new_days = rows.select(C.utc_day("SCAN_UTC_TMS").alias("SCAN_DT"))
-        touched = new_days if old_days is None else new_days.unionByName(old_days)
-        # Materialise the touched days before the state table changes underneath them; there is at
-        # most one row per calendar day, so broadcasting them is bounded.
-        days = cut_lineage(touched.distinct())
-        upsert_latest(session, state_dir, rows, "RECEIPT_ID", "MODIFY_UTC_TMS", one_row_per_key=True)
-        current = read_merged(session, state_dir).drop(BUCKET)
-        in_days = current.join(F.broadcast(days), C.utc_day("SCAN_UTC_TMS") == days["SCAN_DT"], "left_semi")
-        totals = days.join(_day_totals(in_days), "SCAN_DT", "left").select(
-            "SCAN_DT",
-            F.coalesce("RECEIPT_CNT", F.lit(0).cast("bigint")).alias("RECEIPT_CNT"),
-            F.coalesce("USER_CNT", F.lit(0).cast("bigint")).alias("USER_CNT"),
-            "TTL_SPENT_AMT",
+            stored = session.read.parquet(state_dir).select(*DAY_STATE_COLUMNS, BUCKET)
+            buckets = rows.select(BUCKET).distinct()
+            stored = stored.join(F.broadcast(buckets), BUCKET, "left_semi")
+        except Exception:  # no current-receipt table yet
+            stored = rows.limit(0)
+        # Only versions newer than the stored one are changes: a replayed micro-batch, or a version
+        # the table already has, changes nothing.
+        stored_versions = stored.select("RECEIPT_ID", F.col("MODIFY_UTC_TMS").alias("__stored"))
+        fresh = (
+            rows.join(stored_versions, "RECEIPT_ID", "left")
+            .where(F.col("__stored").isNull() | (F.col("MODIFY_UTC_TMS") > F.col("__stored")))
+            .drop("__stored")
         )
+        previous = stored.join(fresh.select("RECEIPT_ID"), "RECEIPT_ID", "left_semi")
+        deltas = stage(_day_user_deltas(fresh, previous), f"day-deltas:{totals_dir}")
+        upsert_latest(
+            session, state_dir, fresh.drop(BUCKET), "RECEIPT_ID", "MODIFY_UTC_TMS", one_row_per_key=True,
+            buckets=DEFAULT_BUCKETS,
+        )
+        # At most one row per calendar day, so broadcasting the touched days is bounded.
+        days = deltas.select("SCAN_DT").distinct()
+        try:
+            kept = session.read.parquet(totals_dir).where(~F.col("MARKER"))
+            kept = kept.join(F.broadcast(days), "SCAN_DT", "left_semi").drop("MARKER")
+        except Exception:  # no totals table yet
+            kept = deltas.limit(0)
+        pairs = (
+            kept.unionByName(deltas)
+            .groupBy("SCAN_DT", "USER_ID")
+            .agg(F.sum("RECEIPTS").alias("RECEIPTS"), F.sum("SPENT").cast("decimal(28,2)").alias("SPENT"),
+                 F.sum("SPENT_SET").alias("SPENT_SET"))
+            .where(F.col("RECEIPTS") != 0)
+            .withColumn("MARKER", F.lit(False))
+        )
+        # One marker row per touched day, so a day whose receipts all moved away is still rewritten.
+        markers = days.select(
+            "SCAN_DT", F.lit(None).cast("string").alias("USER_ID"), F.lit(0).cast("bigint").alias("RECEIPTS"),
+            F.lit(None).cast("decimal(28,2)").alias("SPENT"), F.lit(0).cast("bigint").alias("SPENT_SET"),
+            F.lit(True).alias("MARKER"),
+        )
+        new_days = stage(pairs.unionByName(markers), f"day-users:{totals_dir}")
         (
-            totals.write.mode("overwrite")
+            new_days.repartition("SCAN_DT")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("SCAN_DT")
             .parquet(totals_dir)
@@ -179,8 +211,14 @@ def track_scan_day_totals(
 
 
 def read_scan_day_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """Daily totals from the (day, user) table: one aggregation over days and users."""
+    pairs = spark.read.parquet(totals_dir).where(~F.col("MARKER"))
     return (
-        spark.read.parquet(totals_dir)
+        pairs.groupBy("SCAN_DT")
+        .agg(
+            F.sum("RECEIPTS").cast("bigint").alias("RECEIPT_CNT"),
+            F.count("USER_ID").alias("USER_CNT"),
+            F.when(F.sum("SPENT_SET") > 0, F.sum("SPENT")).cast("decimal(28,2)").alias("TTL_SPENT_AMT"),
+        )
         .where(F.col("RECEIPT_CNT") > 0)
-        .select("SCAN_DT", "RECEIPT_CNT", "USER_CNT", F.col("TTL_SPENT_AMT").cast("decimal(28,2)").alias("TTL_SPENT_AMT"))
     )
