@@ -262,6 +262,10 @@ def duplicate_user_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_user_ids(Model(spark, root).users)
 
 
+def user_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.user_duplicate_conflicts(Model(spark, root).users)
+
+
 def test_brands(spark: SparkSession, root: str) -> DataFrame:
     return quality.test_brands(Model(spark, root).brands)
 

@@ -330,3 +330,19 @@ def login_before_signup(user_rows: DataFrame) -> DataFrame:
     return user_rows.where(F.col("LAST_LOGIN_UTC_TMS") < F.col("CREATE_UTC_TMS")).select(
         *spec.USER_COLUMNS, gap.cast("bigint").alias("GAP_DAYS")
     )
+
+
+def user_duplicate_conflicts(user_rows: DataFrame) -> DataFrame:
+    """For user ids with several (de-duplicated) records: how many, and which columns disagree.
+
+    A column disagrees when its records hold more than one value, null counting as a value (so a
+    missing state next to 'IL' is a conflict). ``CONFLICT_COLUMNS`` lists those columns in table
+    order, comma-separated. One aggregation per id, combined on every task before the shuffle.
+    """
+    cols = [c for c in spec.USER_COLUMNS if c != "USER_ID"]
+    agg = user_rows.groupBy("USER_ID").agg(
+        F.count(F.lit(1)).alias("RECORD_CNT"),
+        *[F.count_distinct(F.struct(F.col(c))).alias(f"__{c}") for c in cols],
+    )
+    conflicts = F.concat_ws(",", *[F.when(F.col(f"__{c}") > 1, F.lit(c)) for c in cols])
+    return agg.where(F.col("RECORD_CNT") > 1).select("USER_ID", "RECORD_CNT", conflicts.alias("CONFLICT_COLUMNS"))
