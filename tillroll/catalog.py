@@ -334,6 +334,10 @@ def duplicate_receipt_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_receipt_ids(Exports(spark, root).receipts)
 
 
+def receipt_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.receipt_version_changes(Exports(spark, root).receipts)
+
+
 def date_order_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.date_order_violations(Exports(spark, root).receipts)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
@@ -346,3 +346,35 @@ def user_duplicate_conflicts(user_rows: DataFrame) -> DataFrame:
     )
     conflicts = F.concat_ws(",", *[F.when(F.col(f"__{c}") > 1, F.lit(c)) for c in cols])
     return agg.where(F.col("RECORD_CNT") > 1).select("USER_ID", "RECORD_CNT", conflicts.alias("CONFLICT_COLUMNS"))
+
+
+VERSION_COMPARED = tuple(c for c in spec.SUMMARY_COLUMNS if c not in ("RECEIPT_ID", "MODIFY_UTC_TMS"))
+
+
+def receipt_version_changes(raw_receipts: DataFrame) -> DataFrame:
+    """What changed between consecutive versions of each receipt.
+
+    Versions are the distinct typed headers of all raw rows of a receipt id (exact re-exports
+    collapse first, in a partial aggregation), ordered by modify time, ties by the other columns.
+    One row per consecutive pair: the two modify times, the two statuses and the header columns
+    whose values differ (null against a value counts), comma-separated in table order. The window
+    runs over distinct versions only, so a receipt re-exported many times stays small.
+    """
+    versions = receipt_headers(raw_receipts).select(*spec.SUMMARY_COLUMNS).distinct()
+    order = [F.col("MODIFY_UTC_TMS").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in VERSION_COMPARED]]
+    w = Window.partitionBy("RECEIPT_ID").orderBy(*order)
+    prev = versions.select(
+        "*", *[F.lag(c).over(w).alias(f"__prev_{c}") for c in ("MODIFY_UTC_TMS", *VERSION_COMPARED)],
+        F.row_number().over(w).alias("__n"),
+    )
+    changed = F.concat_ws(",", *[
+        F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in VERSION_COMPARED
+    ])
+    return prev.where(F.col("__n") > 1).select(
+        "RECEIPT_ID",
+        F.col("__prev_MODIFY_UTC_TMS").alias("FROM_MODIFY_TMS"),
+        F.col("MODIFY_UTC_TMS").alias("TO_MODIFY_TMS"),
+        F.col("__prev_RECEIPT_STATUS").alias("FROM_STATUS"),
+        F.col("RECEIPT_STATUS").alias("TO_STATUS"),
+        changed.alias("CHANGED_COLUMNS"),
+    )
