@@ -403,6 +403,11 @@ def brand_family_rollup(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.brand_family_rollup(m.enriched, m.raw.brand_parents)
 
 
+def brand_root_spend(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return hierarchy.brand_root_spend(m.enriched, m.raw.brand_parents)
+
+
 def brand_from_description(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return text.brand_from_description(m.lines_with("ITEM_BARCODE", "ITEM_DESC"), m.brands)

@@ -1,4 +1,4 @@
-"""Brand hierarchy: roots of the parent list and spend rolled up to brand families."""
+"""Brand hierarchy: roots of the parent list and spend rolled up to brand families and roots."""
 
 from __future__ import annotations
 
@@ -93,3 +93,24 @@ def brand_family_rollup(detail: DataFrame, brand_parents: DataFrame) -> DataFram
     )
     level = F.when(F.col("__g") == 0, F.lit("BRAND")).when(F.col("__g") == 1, F.lit("FAMILY")).otherwise(F.lit("ALL"))
     return rolled.select(level.alias("LEVEL"), "FAMILY_NM", "BRAND_NM", "TTL_SPEND")
+
+
+def brand_root_spend(detail: DataFrame, brand_parents: DataFrame) -> DataFrame:
+    """Spend and brands per top-level ancestor of the brand hierarchy.
+
+    Each known brand (name upper-cased and trimmed) rolls up to the root its parent chain reaches;
+    a brand without a parent row is its own root, and brands whose chain runs into a cycle form the
+    null group. The detail is reduced to one row per brand before it meets the hierarchy.
+    """
+    per_brand = known_brand_rows(detail).groupBy("BRAND_NM").agg(F.sum("__spend").alias("__s"))
+    roots = brand_hierarchy_roots(brand_parents).select(
+        F.col("NAME").alias("__key"), F.col("ROOT_NM").alias("__root"), F.lit(True).alias("__linked")
+    )
+    keyed = per_brand.withColumn("__key", F.upper(C.trim_spaces("BRAND_NM")))
+    joined = keyed.join(broadcast_if_small(roots), "__key", "left")
+    root = F.when(F.col("__linked"), F.col("__root")).otherwise(F.col("__key"))
+    return (
+        joined.select(root.alias("ROOT_NM"), "BRAND_NM", "__s")
+        .groupBy("ROOT_NM")
+        .agg(F.count_distinct("BRAND_NM").alias("BRAND_CNT"), F.sum("__s").cast(SPEND).alias("TTL_SPEND"))
+    )
