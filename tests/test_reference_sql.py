@@ -33,11 +33,10 @@ def test_query_matches_reference_sql(spark, data_dir, connections, name, dataset
 
 
 def test_reference_sql_is_complete_for_exact_queries():
-    # Queries whose result is only bounded (approximations, a learned model, a heuristic
-    # guess with a separate brute-force test, byte-vs-character edit distance) have no SQL.
+    # Queries whose result is only bounded (approximations, a learned model), or that SQL states
+    # differently (DuckDB's edit distance counts bytes), or that compose other checks, have no SQL.
     without_sql = {
         "approx_distinct_users_by_month", "approx_spend_quantiles_by_status", "finish_latency_quantiles",
-        "brand_classifier_from_description", "brand_from_description", "brand_code_similarity",
-        "data_quality_scorecard",
+        "brand_classifier_from_description", "brand_code_similarity", "data_quality_scorecard",
     }
     assert not (set(reference_sql.names()) & without_sql)
