@@ -172,3 +172,22 @@ def test_imported_documents_feed_the_jobs(spark, docs, scratch):
         business.top_brands_by_month(docs["detail"]).collect())
     assert rows_of(catalog.ingest_receipt_lines(spark, out).collect()) == rows_of(docs["lines"].collect())
     assert catalog.receipts_without_items(spark, out).count() == 2
+
+
+def test_user_duplicate_conflicts(docs):
+    got = quality.user_duplicate_conflicts(docs["users"]).collect()
+    assert [(r.USER_ID, r.RECORD_CNT, r.CONFLICT_COLUMNS) for r in got] == [("U4", 2, "STATE_CD")]
+
+
+def test_receipt_version_changes(spark):
+    from tillroll.functions import spec
+
+    # Made-up versions of one receipt: submitted, then finished a day later, plus an exact copy.
+    base = {f.name: None for f in spec.receipt_schema().fields}
+    first = dict(base, _id="r9", createDate=1, dateScanned=2, modifyDate=10, rewardsReceiptStatus="submitted",
+                 rewardsReceiptItemList="[]")
+    second = dict(first, modifyDate=20, rewardsReceiptStatus="FINISHED", finishedDate=15)
+    raw = spark.createDataFrame([first, first, second], spec.receipt_schema())
+    got = quality.receipt_version_changes(raw).collect()
+    assert [(r.RECEIPT_ID, r.FROM_STATUS, r.TO_STATUS, r.CHANGED_COLUMNS) for r in got] == [
+        ("R9", "SUBMITTED", "FINISHED", "RECEIPT_STATUS,FINISH_UTC_TMS")]
