@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.staging import Staging
@@ -109,14 +110,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "id": ids})
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(T.IntegerType())
 def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     width = CHUNKS * VALUES
     left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, width) for x in (a, b))
     return pd.Series((left != right).sum(axis=1).astype(np.int32))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     known: dict[str, np.ndarray] = {}  # neighbouring rows share their first document
     out = []

@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.staging import Staging
 
@@ -263,7 +264,7 @@ def readable_rest(text: str, starts, ends) -> str:
     return cut(data, low, high).decode()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series([
         text if text is None or a is None or not len(a) else readable_rest(text, a, b)
