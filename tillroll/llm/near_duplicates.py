@@ -115,7 +115,8 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, staging: St
     near = pairs.join(sides[0], "a").join(sides[1], "b").where(_distance("of_a", "of_b") <= FAR).select("a", "b")
     near = staging.put(near, f"{name}-near")
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = staging.put(docs.join(wanted, "id", "left_semi"), f"{name}-texts")
+    # The wanted documents grow with the corpus, so neither side is one to broadcast.
+    texts = staging.put(docs.join(wanted.hint("merge"), "id", "left_semi"), f"{name}-texts")
     both = (
         near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -145,11 +146,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     distinct = firsts.select(F.col("first").alias("id"), "signature")
 
     entries = distinct.mapInArrow(_index, "key long, id long")
-    hubs = entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    shared = staging.put(entries.join(hubs.select("key", "hub"), "key"), "shared")
-    # First each document is compared with the first one of its entries: a few pairs per document, however
-    # large a group is. That joins nearly all that belongs together.
-    stars = staging.put(shared.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "stars")
+    sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = staging.put(entries.join(sizes.hint("merge"), "key"), "shared")
+    # First each document is compared with the one in its entries that meets most others: a few pairs per
+    # document, however large a group is. Copies are nearer to what they were made from than to each other,
+    # so this joins nearly all that belongs together.
+    met = shared.groupBy("id").agg(F.sum("size").alias("met"))
+    hubs = shared.join(met, "id").groupBy("key").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("hub"))
+    stars = staging.put(
+        shared.join(hubs, "key").where("hub <> id")
+        .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct(), "stars",
+    )
     links = _confirm(stars, distinct, docs, staging, "stars")
     found = connected_components(links)
     # Then, where an entry still has documents of several groups, those outside its largest group are
