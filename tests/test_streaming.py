@@ -48,8 +48,7 @@ def test_streams_resume_without_loss_or_duplicates(spark, source, scratch):
 
     def run_days():
         return streaming.track_scan_day_totals(
-            spark, folder, f"{state}/current", f"{state}/totals", f"{state}/days-ckpt", pattern=pattern,
-            max_files_per_trigger=1)
+            spark, folder, f"{state}/current", f"{state}/days-ckpt", pattern=pattern, max_files_per_trigger=1)
 
     _arrive(folder, "part1")
     run_lines(), run_status(), run_days()

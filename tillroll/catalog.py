@@ -425,21 +425,19 @@ def brand_classifier_from_description(spark: SparkSession, root: str) -> DataFra
 
 def receipt_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streams the receipt files of ``root`` into the lines table; re-running resumes."""
-    state = job_folder(spark, "receipt_stream_ingest", root)
-    return streaming.ingest_receipt_lines(spark, root, f"{state}/lines", f"{state}/checkpoint")
+    state = job_folder(spark, "receipt_stream_ingest-v2", root)
+    return streaming.ingest_receipt_lines(spark, root, f"{output_root(spark, root)}/receipt_lines_stream", f"{state}/checkpoint")
 
 
 def receipt_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    state = job_folder(spark, "receipt_status_stream", root)
-    return streaming.track_receipt_status(spark, root, f"{state}/status", f"{state}/checkpoint")
+    state = job_folder(spark, "receipt_status_stream-v2", root)
+    return streaming.track_receipt_status(spark, root, f"{output_root(spark, root)}/receipt_status", f"{state}/checkpoint")
 
 
 def scan_day_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     # The state layout is versioned in the folder name, so a changed layout never reads old state.
-    state = job_folder(spark, "scan_day_totals_stream-v2", root)
-    return streaming.track_scan_day_totals(
-        spark, root, f"{state}/current", f"{state}/totals", f"{state}/checkpoint"
-    )
+    state = job_folder(spark, "scan_day_totals_stream-v3", root)
+    return streaming.track_scan_day_totals(spark, root, f"{output_root(spark, root)}/receipts_by_day", f"{state}/checkpoint")
 
 
 # --- SQL access -----------------------------------------------------------------------------

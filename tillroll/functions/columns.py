@@ -13,7 +13,7 @@ from tillroll.functions import spec
 
 # Money and points must be a plain, optionally signed decimal number; anything else (commas,
 # currency signs, words, empty text, exponents) is treated as untypable.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 MONEY_TYPE = "decimal(18,2)"
 COUNT_TYPE = "smallint"

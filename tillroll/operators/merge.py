@@ -15,20 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.sinks import stage
+from tillroll.sources.sinks import stage, table_exists
 
 BUCKET = "__bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # a missing folder raises an analysis error
-        return False
-
-
 def _latest_one_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     """One row per key: the greatest (version, payload) struct, a partial aggregation, so copies
     fold on every task before the shuffle."""
@@ -73,7 +65,7 @@ def upsert_latest(
     kept per key, ties between different rows of one version going to the greatest row.
     """
     tagged = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if not _table_exists(spark, table_path):
+    if not table_exists(spark, table_path):
         empty = tagged.limit(0)
         merged = (
             _latest_one_per_key(tagged, key, version) if one_row_per_key

@@ -88,11 +88,15 @@ def brand_family_rollup(detail: DataFrame, brand_parents: DataFrame) -> DataFram
         "BRAND_NM",
         "__s",
     )
-    rolled = families.rollup("FAMILY_NM", "BRAND_NM").agg(
+    # A row without a brand gives the total row when no line has a known brand.
+    nothing = detail.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in families.schema])
+    rolled = families.union(nothing).rollup("FAMILY_NM", "BRAND_NM").agg(
         F.sum("__s").cast(SPEND).alias("TTL_SPEND"), F.grouping_id().alias("__g")
     )
     level = F.when(F.col("__g") == 0, F.lit("BRAND")).when(F.col("__g") == 1, F.lit("FAMILY")).otherwise(F.lit("ALL"))
-    return rolled.select(level.alias("LEVEL"), "FAMILY_NM", "BRAND_NM", "TTL_SPEND")
+    return rolled.where((F.col("__g") == 3) | F.col("FAMILY_NM").isNotNull()).select(
+        level.alias("LEVEL"), "FAMILY_NM", "BRAND_NM", "TTL_SPEND"
+    )
 
 
 def brand_root_spend(detail: DataFrame, brand_parents: DataFrame) -> DataFrame:

@@ -39,44 +39,20 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Selects exactly the declared columns, cast to the declared types; absent columns are null."""
-    present = {f.name for f in df.schema.fields}
-    cols = [
-        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
-
-
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Reads one flat export with its declared schema.
 
-    Parquet files carry their own schema, so only the declared columns are selected (column
-    pruning reaches the scan); JSON lines are parsed with the declared schema directly.
+    The schema holds for every file, so that one that lacks an optional column gives nulls for its own rows
+    only. Column pruning reaches the scan.
     """
     schema = _SCHEMAS[name]()
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), schema)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spreads rows over the session's parallelism when the scan yields too few partitions.
-
-    A small export file with one or two row groups is read by one or two tasks, which then also
-    parse every item list. A round-robin repartition of the raw rows (cheap next to the JSON parse)
-    lets every core take part. Large inputs already have many splits and are left alone, so no
-    shuffle is added where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 @dataclass
 class Exports:
     """The four raw exports under one folder, read lazily with declared schemas."""
@@ -90,7 +66,7 @@ class Exports:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return spread_thin_input(self._read("receipts"))
+        return self._read("receipts")
 
     @cached_property
     def users(self) -> DataFrame:

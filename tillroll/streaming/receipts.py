@@ -8,9 +8,9 @@ job restarts where it left off:
   micro-batch land exactly once, however often it is replayed;
 * ``track_receipt_status`` keeps the latest version of every receipt in keyed streaming state and
   upserts the changed receipts into a current-status table;
-* ``track_scan_day_totals`` keeps the latest version of every receipt the same way, turns each
-  change into +1/-1 deltas per (scan day, user) and rewrites only the days they touch, so a late
-  row updates its day however late it arrives.
+* ``track_scan_day_totals`` keeps the latest version of every receipt the same way; the totals are added
+  up from that table when they are read, so a late row counts on its day however late it arrives, and a
+  job that stops at any point leaves nothing half done.
 
 Each job runs with an ``availableNow`` trigger (process everything present, then stop), which suits
 scheduled runs; the same plans run continuously with a processing-time trigger.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.functions import spec
-from tillroll.operators.merge import BUCKET, DEFAULT_BUCKETS, read_merged, upsert_latest
+from tillroll.operators.merge import read_merged, upsert_latest
 from tillroll.plans import model
 from tillroll.sources.sinks import stage
 
@@ -35,11 +35,14 @@ DAY_STATE_COLUMNS = ("RECEIPT_ID", "MODIFY_UTC_TMS", "SCAN_UTC_TMS", "USER_ID",
 def receipt_file_stream(
     spark: SparkSession, source_dir: str, pattern: str = DEFAULT_PATTERN, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Receipt files of ``source_dir`` matching ``pattern``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(spec.receipt_schema()).option("pathGlobFilter", pattern)
+    """Receipt exports of ``source_dir`` matching ``pattern``, as a stream with the declared schema.
+
+    An export is one Parquet file or a folder of them.
+    """
+    reader = spark.readStream.schema(spec.receipt_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def _run(query) -> None:
@@ -82,19 +85,21 @@ def _latest_per_receipt(stream: DataFrame, columns) -> DataFrame:
     return best.select("RECEIPT_ID", *[F.col("__v").getField(c).alias(c) for c in ("MODIFY_UTC_TMS", *payload)])
 
 
-def track_receipt_status(
-    spark: SparkSession,
-    source_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    pattern: str = DEFAULT_PATTERN,
-    max_files_per_trigger: int | None = None,
+def _keep_current(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, columns: tuple, pattern: str,
+    max_files_per_trigger: int | None,
 ) -> DataFrame:
-    """Keeps one row per receipt with the status and instants of its latest version."""
-    changed = _latest_per_receipt(receipt_file_stream(spark, source_dir, pattern, max_files_per_trigger), STATUS_COLUMNS)
+    """Keeps the latest version of every receipt in the table at ``table_dir`` and returns the table.
+
+    The upsert is the only write of a micro-batch, and repeating it changes nothing.
+    """
+    changed = _latest_per_receipt(receipt_file_stream(spark, source_dir, pattern, max_files_per_trigger), columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, table_dir, batch.select(*STATUS_COLUMNS), "RECEIPT_ID", "MODIFY_UTC_TMS", one_row_per_key=True)
+        # Stored first: the merge reads its input several times, and the files and state behind it are
+        # to be read once.
+        rows = stage(batch.select(*columns), f"batch:{table_dir}")
+        upsert_latest(batch.sparkSession, table_dir, rows, "RECEIPT_ID", "MODIFY_UTC_TMS", one_row_per_key=True)
 
     query = (
         changed.writeStream.outputMode("update")
@@ -104,121 +109,39 @@ def track_receipt_status(
         .start()
     )
     _run(query)
-    return read_merged(spark, table_dir).select(*STATUS_COLUMNS)
-
+    return read_merged(spark, table_dir).select(*columns)
 
-def _day_user_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
-    """Per (scan day, user): receipts, spend and set-spend counts to add, from the versions that
-    replace earlier ones (+1) and the versions they replace (-1)."""
 
-    def signed(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(
-            C.utc_day("SCAN_UTC_TMS").alias("SCAN_DT"),
-            "USER_ID",
-            F.lit(sign).cast("bigint").alias("RECEIPTS"),
-            (F.col("TTL_SPENT_AMT") * F.lit(sign)).cast("decimal(28,2)").alias("SPENT"),
-            F.when(F.col("TTL_SPENT_AMT").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("SPENT_SET"),
-        )
-
-    return signed(changed, 1).unionByName(signed(previous, -1))
+def track_receipt_status(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    pattern: str = DEFAULT_PATTERN,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keeps one row per receipt with the status and instants of its latest version."""
+    return _keep_current(spark, source_dir, table_dir, checkpoint_dir, STATUS_COLUMNS, pattern, max_files_per_trigger)
 
 
 def track_scan_day_totals(
     spark: SparkSession,
     source_dir: str,
-    state_dir: str,
-    totals_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     pattern: str = DEFAULT_PATTERN,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Daily receipts, users and spend by UTC scan day, each receipt counted by its latest version.
-
-    Every micro-batch carries the receipts whose latest version changed. Their previous versions are
-    looked up in the current-receipt table at ``state_dir`` (only the key buckets they fall in are
-    read), each change becomes a +1 for the new version's (day, user) and a -1 for the old one's,
-    and only the day partitions those deltas touch are rewritten in the (day, user) table at
-    ``totals_dir``. Daily totals are read from that table: receipts and spend are sums, users are
-    the (day, user) pairs with receipts left. A late row updates its day however late it arrives;
-    a replayed micro-batch finds its versions already stored and changes nothing.
-    """
-    changed = _latest_per_receipt(receipt_file_stream(spark, source_dir, pattern, max_files_per_trigger), DAY_STATE_COLUMNS)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.select(*DAY_STATE_COLUMNS).withColumn(
-            BUCKET, F.pmod(F.xxhash64("RECEIPT_ID"), F.lit(DEFAULT_BUCKETS)).cast("int")
-        )
-        try:
-            stored = session.read.parquet(state_dir).select(*DAY_STATE_COLUMNS, BUCKET)
-            buckets = rows.select(BUCKET).distinct()
-            stored = stored.join(F.broadcast(buckets), BUCKET, "left_semi")
-        except Exception:  # no current-receipt table yet
-            stored = rows.limit(0)
-        # Only versions newer than the stored one are changes: a replayed micro-batch, or a version
-        # the table already has, changes nothing.
-        stored_versions = stored.select("RECEIPT_ID", F.col("MODIFY_UTC_TMS").alias("__stored"))
-        fresh = (
-            rows.join(stored_versions, "RECEIPT_ID", "left")
-            .where(F.col("__stored").isNull() | (F.col("MODIFY_UTC_TMS") > F.col("__stored")))
-            .drop("__stored")
-        )
-        previous = stored.join(fresh.select("RECEIPT_ID"), "RECEIPT_ID", "left_semi")
-        deltas = stage(_day_user_deltas(fresh, previous), f"day-deltas:{totals_dir}")
-        upsert_latest(
-            session, state_dir, fresh.drop(BUCKET), "RECEIPT_ID", "MODIFY_UTC_TMS", one_row_per_key=True,
-            buckets=DEFAULT_BUCKETS,
-        )
-        # At most one row per calendar day, so broadcasting the touched days is bounded.
-        days = deltas.select("SCAN_DT").distinct()
-        try:
-            kept = session.read.parquet(totals_dir).where(~F.col("MARKER"))
-            kept = kept.join(F.broadcast(days), "SCAN_DT", "left_semi").drop("MARKER")
-        except Exception:  # no totals table yet
-            kept = deltas.limit(0)
-        pairs = (
-            kept.unionByName(deltas)
-            .groupBy("SCAN_DT", "USER_ID")
-            .agg(F.sum("RECEIPTS").alias("RECEIPTS"), F.sum("SPENT").cast("decimal(28,2)").alias("SPENT"),
-                 F.sum("SPENT_SET").alias("SPENT_SET"))
-            .where(F.col("RECEIPTS") != 0)
-            .withColumn("MARKER", F.lit(False))
-        )
-        # One marker row per touched day, so a day whose receipts all moved away is still rewritten.
-        markers = days.select(
-            "SCAN_DT", F.lit(None).cast("string").alias("USER_ID"), F.lit(0).cast("bigint").alias("RECEIPTS"),
-            F.lit(None).cast("decimal(28,2)").alias("SPENT"), F.lit(0).cast("bigint").alias("SPENT_SET"),
-            F.lit(True).alias("MARKER"),
-        )
-        new_days = stage(pairs.unionByName(markers), f"day-users:{totals_dir}")
-        (
-            new_days.repartition("SCAN_DT")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("SCAN_DT")
-            .parquet(totals_dir)
-        )
-
-    query = (
-        changed.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(refresh)
-        .trigger(availableNow=True)
-        .start()
+    """Daily receipts, users and spend by UTC scan day, each receipt counted by its latest version."""
+    current = _keep_current(
+        spark, source_dir, table_dir, checkpoint_dir, DAY_STATE_COLUMNS, pattern, max_files_per_trigger
     )
-    _run(query)
-    return read_scan_day_totals(spark, totals_dir)
-
-
-def read_scan_day_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """Daily totals from the (day, user) table: one aggregation over days and users."""
-    pairs = spark.read.parquet(totals_dir).where(~F.col("MARKER"))
-    return (
-        pairs.groupBy("SCAN_DT")
-        .agg(
-            F.sum("RECEIPTS").cast("bigint").alias("RECEIPT_CNT"),
-            F.count("USER_ID").alias("USER_CNT"),
-            F.when(F.sum("SPENT_SET") > 0, F.sum("SPENT")).cast("decimal(28,2)").alias("TTL_SPENT_AMT"),
-        )
-        .where(F.col("RECEIPT_CNT") > 0)
+    # One row per day and user first, so that counting users needs no second pass over the receipts.
+    per_user = current.groupBy(C.utc_day("SCAN_UTC_TMS").alias("SCAN_DT"), "USER_ID").agg(
+        F.count("*").alias("__receipts"), F.sum("TTL_SPENT_AMT").alias("__spent")
+    )
+    return per_user.groupBy("SCAN_DT").agg(
+        F.sum("__receipts").cast("bigint").alias("RECEIPT_CNT"),
+        F.count("USER_ID").alias("USER_CNT"),
+        F.sum("__spent").cast("decimal(28,2)").alias("TTL_SPENT_AMT"),
     )
