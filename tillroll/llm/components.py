@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Edges in both directions, repeated edges and loops do no harm; null ids are left out.
     """
     staging = Staging(edges.sparkSession, "components")
-    edges = edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where(f"{a} is not null and {b} is not null")
+    edges = edges.dropna(subset=[a, b]).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     nodes = edges.where("a = b").select("a").distinct()
     current = staging.put(edges.where("a < b").distinct(), "round-0")
     nodes = staging.put(nodes, "loops")

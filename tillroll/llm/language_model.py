@@ -62,11 +62,12 @@ class Lexicon:
 
 
 def lexicon(counts: DataFrame, frequent: int, dishes: int, contexts: int) -> Lexicon:
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    rank = np.arange(len(top))
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    words = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    rank = np.arange(len(words))
     return Lexicon(
-        top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order],
+        words[order], top["n"].to_numpy()[order],
         np.minimum(rank, dishes)[order], np.minimum(rank, contexts)[order],
     )
 
@@ -171,13 +172,12 @@ def fit_transitions(cells: DataFrame, dishes: int, contexts: int, rounds: int =
         for row in sent:
             at_parent[row["dish"]] += row["n"]
     above = parent(at_parent)
-    final = run(above, rounds, 2, samples).select("context", "dish", "chance").toPandas()
-    out = np.tile(above, (contexts + 1, 1))
-    left = final[final["dish"] < 0]
-    out[left["context"]] *= left["chance"].to_numpy()[:, None]
-    known = final[final["dish"] >= 0]
-    out[known["context"], known["dish"]] = known["chance"]
-    return np.log10(out).astype(np.float32)
+    chances = run(above, rounds, 2, samples).select("context", "dish", F.col("chance").cast("float"))
+    context, dish, chance = (c.to_numpy() for c in chances.toArrow().columns)
+    out = np.tile(above.astype(np.float32), (contexts + 1, 1))
+    out[context[dish < 0]] *= chance[dish < 0][:, None]
+    out[context[dish >= 0], dish[dish >= 0]] = chance[dish >= 0]
+    return np.log10(out, out=out)
 
 
 def _score(shared, dishes: int, contexts: int, base_total: float):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.hashing import mix
 from tillroll.llm.staging import Staging
 
 LENGTH, GRAM = 50, 20
@@ -33,12 +34,18 @@ _POWERS = np.cumprod(np.full(SLICE_BYTES + LENGTH, _ODD, np.uint64), dtype=np.ui
 _INVERSES = np.cumprod(np.full(SLICE_BYTES + LENGTH, pow(_ODD, -1, 2**64), np.uint64), dtype=np.uint64)
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any part of the data follows."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _POWERS[:len(data)])))
+
+
+def part_hashes(sums: np.ndarray, starts, ends) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _INVERSES[starts])
+
+
+def anchors(sums: np.ndarray) -> np.ndarray:
     """For each string of LENGTH bytes, by its start, the smallest hash of the GRAM-byte strings in it."""
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _POWERS[:len(data)])))
-    hashes = (sums[GRAM:] - sums[:-GRAM]) * _INVERSES[:len(data) - GRAM + 1]
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = part_hashes(sums, slice(len(sums) - GRAM), slice(GRAM, None))
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         hashes = np.minimum(hashes[:-reach], hashes[reach:])
@@ -46,19 +53,21 @@ def anchors(data: np.ndarray) -> np.ndarray:
     return np.minimum(hashes[:len(hashes) - (width - reach)], hashes[width - reach:])
 
 
-def pieces(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor, start and end of every piece: the strings in a row that share an anchor, taken together."""
+def pieces(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor, start, end and hash of every piece: the strings in a row that share an anchor, together."""
     for at in range(0, len(text) - LENGTH + 1, SLICE_BYTES):
-        found = anchors(np.frombuffer(text[at:at + SLICE_BYTES + LENGTH - 1], np.uint8)).view(np.int64)
+        sums = prefix_sums(np.frombuffer(text[at:at + SLICE_BYTES + LENGTH - 1], np.uint8))
+        found = anchors(sums).view(np.int64)
         starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
         starts = np.union1d(starts, np.arange(0, len(found), 8 * LENGTH))  # text that repeats one string
-        yield found[starts], starts + at, np.append(starts[1:], len(found)) + at + LENGTH - 1
+        ends = np.append(starts[1:], len(found)) + LENGTH - 1
+        yield found[starts], starts + at, ends + at, part_hashes(sums, starts, ends).view(np.int64)
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for id_, content, text in zip(*(batch[c].to_pylist() for c in ("id", "content", "text"))):
-            for found, _, _ in pieces((text or "").encode()):
+            for found, *_ in pieces((text or "").encode()):
                 own = np.unique(found)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": own, "content": np.full(len(own), content), "id": np.full(len(own), id_)
@@ -70,17 +79,14 @@ def _piece_rows(with_text: bool):
         for batch in batches:
             for id_, text, shared in zip(*(batch[c].to_pylist() for c in ("id", "text", "anchors"))):
                 data, shared = text.encode(), np.array(shared, np.int64)
-                for found, starts, ends in pieces(data):
-                    chosen = np.isin(found, shared)
-                    found, starts, ends = found[chosen], starts[chosen], ends[chosen]
-                    parts = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-                    out = {
-                        "anchor": found, "id": np.full(len(found), id_),
-                        "piece": pa.array([hashlib.blake2b(p, digest_size=12).digest() for p in parts], pa.binary()),
-                    }
-                    out |= {"bytes": pa.array(parts, pa.binary())} if with_text else {
-                        "start": starts.astype(np.int32), "end": ends.astype(np.int32)
-                    }
+                for found in pieces(data):
+                    chosen = np.isin(found[0], shared)
+                    found, starts, ends, piece = (column[chosen] for column in found)
+                    out = {"anchor": found, "piece": piece, "id": np.full(len(found), id_)}
+                    if with_text:
+                        out["bytes"] = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+                    else:
+                        out |= {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
                     yield pa.RecordBatch.from_pydict(out)
     return rows
 
@@ -154,10 +160,11 @@ def _index_group(table: pa.Table) -> pa.Table:
     found = table["anchor"].to_numpy()
     _, which, counts = np.unique(found, return_inverse=True, return_counts=True)
     table = table.filter(pa.array(counts[which] > 1))
-    owners, names = table["owner"].to_numpy(), table["piece"].to_pylist()
+    owners = table["owner"].to_numpy()
     spans = repeated_strings(table["bytes"].to_pylist(), owners) if len(owners) else []
+    which = np.array([p for p, _, _ in spans], np.int64)
     return pa.table({
-        "piece": pa.array([names[p] for p, _, _ in spans], pa.binary()),
+        "anchor": table["anchor"].to_numpy()[which], "piece": table["piece"].to_numpy()[which],
         "low": pa.array([a for _, a, _ in spans], pa.int32()), "high": pa.array([b for _, _, b in spans], pa.int32()),
     })
 
@@ -202,30 +209,30 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         _anchor_rows, "anchor long, content long, id long"
     )
     same = Window.partitionBy("anchor")
-    shared = (
+    shared = staging.put(
         entries.withColumn("x", F.min("content").over(same)).withColumn("y", F.max("content").over(same)).where("x < y")
         .groupBy("content", "id").agg(F.collect_list("anchor").alias("anchors"))
-        .groupBy("content").agg(F.min_by(F.struct("id", "anchors"), "id").alias("first")).select("first.*")
+        .groupBy("content").agg(F.min_by(F.struct("id", "anchors"), "id").alias("first")).select("first.*"), "anchors",
     )
     texts = staging.put(long.join(shared, "id"), "texts")
 
-    rows = texts.mapInArrow(_piece_rows(True), "anchor long, id long, piece binary, bytes binary")
+    rows = texts.mapInArrow(_piece_rows(True), "anchor long, piece long, id long, bytes binary")
     owned = staging.put(
         rows.groupBy("anchor", "piece").agg(F.min("id").alias("owner"), F.first("bytes").alias("bytes")), "pieces"
     )
     size = owned.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     group = F.pmod(F.xxhash64("anchor"), F.lit(size // INDEX_BYTES + 1))
-    inside = owned.groupBy(group.alias("group")).applyInArrow(_index_group, "piece binary, low int, high int")
-    spans = owned.select("piece", "owner").join(
-        inside.groupBy("piece").agg(F.collect_list(F.struct("low", "high")).alias("inside")), "piece", "left"
-    )
-    places = texts.mapInArrow(_piece_rows(False), "anchor long, id long, piece binary, start int, end int").drop("anchor")
+    inside = owned.groupBy(group.alias("group")).applyInArrow(_index_group, "anchor long, piece long, low int, high int")
+    inside = inside.groupBy("anchor", "piece").agg(F.collect_list(F.struct("low", "high")).alias("inside"))
+    spans = staging.put(owned.select("anchor", "piece", "owner").join(inside, ["anchor", "piece"], "left"), "spans")
+    staging.drop("pieces")
+    places = texts.mapInArrow(_piece_rows(False), "anchor long, piece long, id long, start int, end int")
     whole = F.array(F.struct(F.col("start"), F.col("end")))
     parts = F.transform("inside", lambda s: F.struct((F.col("start") + s["low"]).alias("start"), (F.col("start") + s["high"]).alias("end")))
-    marked = (
-        places.join(spans, "piece").where("id > owner or inside is not null")
+    marked = staging.put(
+        places.join(spans, ["anchor", "piece"]).where("id > owner or inside is not null")
         .select("id", F.when(F.col("id") > F.col("owner"), whole).otherwise(parts).alias("spans"))
-        .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "marked",
     )
     cuts = texts.select("id", "text").join(marked, "id").mapInArrow(
         _apply_spans, "id long, starts array<int>, ends array<int>, kept_sha256 string"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ class Staging:
         path = f"{self.root}/{name}"
         df.write.option("compression", "zstd").parquet(path)
         self._written[name] = path
+        # Executors keep the shuffle files of a finished step until the driver collects its garbage.
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
