@@ -27,7 +27,7 @@ from tillroll.llm.staging import Staging
 LENGTH, GRAM = 50, 20
 #: Bytes of a document handled at a time, and bytes of pieces in one index.
 SLICE_BYTES = 1 << 20
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(SLICE_BYTES + LENGTH, _ODD, np.uint64), dtype=np.uint64)
