@@ -63,6 +63,16 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_parities_never_show_more_than_differs():
+    rng = np.random.default_rng(5)
+    for size, changed in ((1, 1), (40, 3), (300, 60), (5000, 900)):
+        hashes = rng.integers(0, 2**64, size + changed, np.uint64)
+        one, two = near_duplicates.parity(hashes[:size]), near_duplicates.parity(hashes[changed:])
+        bits = sum(int(x).bit_count() for x in (one ^ two).view(np.uint64))
+        assert 0 < bits <= 2 * min(size, changed)
+    assert not near_duplicates.parity(hashes[:0]).any()
+
+
 def test_repeats(spark, texts):
     first, expected = {}, {}
     for i, text in texts:

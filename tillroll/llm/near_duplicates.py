@@ -5,7 +5,7 @@ as similar as their signatures agree, so similar documents are close in Hamming
 pairs within a distance the signatures are split into chunks: with fewer than two errors per chunk on
 average, some chunk has one error at most (the pigeonhole principle). Every chunk is therefore indexed once
 for each value that an error may have changed, with that value left out. What meets in an index entry is
-then confirmed on the full sets.
+then confirmed on the full sets, unless their parities already show that too many shingles differ.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,8 @@ FAR = 42
 
 WORDS_PER_SHINGLE = 4
 SIMILAR = 80  # per cent
+#: 64-bit numbers in the parity of a set.
+PARITY = 16
 
 _RANDOM = np.random.default_rng(20210301)
 _FACTORS = _RANDOM.integers(0, 2**63, CHUNKS * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,6 +60,12 @@ def signature(own: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(56)).astype(np.uint8)
 
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash space: whether an odd number of the set's hashes lie in it."""
+    bits = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def index_keys(signatures: np.ndarray) -> np.ndarray:
     """The index entries of each signature: every chunk with each one of its values left out."""
     chunks = signatures.reshape(-1, CHUNKS, VALUES).astype(np.int64)
@@ -78,9 +86,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()),
             "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
             "signature": pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+            "parity": pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
         })
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
+            own = shingles(text.as_py()).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"id": [id_], "own": pa.array([own], pa.list_(pa.int64()))})
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -96,33 +112,39 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left != right).sum(axis=1).astype(np.int32))
 
 
-@F.pandas_udf(T.BooleanType())
-def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    known: dict[str, np.ndarray] = {}  # neighbouring rows share their first document
-    out = []
-    for first, second in zip(a, b):
-        if first not in known:
-            known = {first: shingles(first)}
-        one, two = known[first], shingles(second)
-        shared = len(np.intersect1d(one, two, assume_unique=True))
-        out.append(100 * shared >= SIMILAR * (len(one) + len(two) - shared))
-    return pd.Series(out, dtype=bool)
+def _may_link(n: Column, parity: Column, other_n: Column, other_parity: Column) -> Column:
+    """Whether two sets can be similar enough, judged by their sizes and parities.
+
+    Each shingle that only one set holds turns over one bit, so no more bits than shingles differ. In large sets
+    many bits are turned back; there the bound is the expected number of differing bits plus a margin that
+    chance exceeds less than once in ten billion pairs.
+    """
+    most = (n + other_n) * ((100 - SIMILAR) / (100 + SIMILAR))  # shingles that linked sets don't share
+    bits = 64 * PARITY
+    expected = (1 - F.exp(most * (-2 / bits))) * (bits / 2) + F.sqrt(most * 12)
+    differ = sum((F.bit_count(parity[i].bitwiseXOR(other_parity[i])) for i in range(PARITY)), F.lit(0))
+    return (F.abs(n - other_n) <= most) & (differ <= F.least(most, expected))
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, staging: Staging, name: str) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    sides = [sketches.select(F.col("id").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab"]
-    near = pairs.join(sides[0], "a").join(sides[1], "b").where(_distance("of_a", "of_b") <= FAR).select("a", "b")
+    a, b = (sketches.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "signature", "parity"))) for x in "ab")
+    near = (
+        pairs.join(a, "a")
+        .join(b, (pairs["b"] == b["b"]) & _may_link(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b")))
+        .where(_distance("signature_a", "signature_b") <= FAR).select("a", pairs["b"], (F.col("n_a") + F.col("n_b")).alias("sizes"))
+    )
     near = staging.put(near, f"{name}-near")
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # The wanted documents grow with the corpus, so neither side is one to broadcast.
-    texts = staging.put(docs.join(wanted.hint("merge"), "id", "left_semi"), f"{name}-texts")
-    both = (
-        near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    sets = staging.put(docs.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, own array<long>"), f"{name}-sets")
+    both = near.join(sets.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b").join(
+        sets.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a"
     )
-    links = staging.put(both.where(_similar("text_a", "text_b")).select("a", "b"), f"{name}-links")
-    staging.drop(f"{name}-texts")
+    # Shared against union, where the union is both sizes less what is shared.
+    linked = (100 + SIMILAR) * F.size(F.array_intersect("own_a", "own_b")) >= SIMILAR * F.col("sizes")
+    links = staging.put(both.where(linked).select("a", "b"), f"{name}-links")
+    staging.drop(f"{name}-sets")
     return links
 
 
@@ -136,16 +158,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    sketches = staging.put(docs.mapInArrow(_sketch, "id long, n long, same binary, signature binary"), "sketches")
+    sketches = staging.put(docs.mapInArrow(_sketch, "id long, n long, same binary, signature binary, parity array<long>"), "sketches")
     # Documents with equal sets are linked to the first of them, which alone is compared with others.
     firsts = staging.put(
         sketches.where("n > 0").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
-                                                    F.first("signature").alias("signature")), "firsts",
+                                                    *(F.first(c).alias(c) for c in ("n", "signature", "parity"))), "firsts",
     )
     copies = sketches.join(firsts.where("copies > 1").select("same", "first"), "same").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    distinct = firsts.select(F.col("first").alias("id"), "signature")
+    distinct = firsts.select(F.col("first").alias("id"), "n", "signature", "parity")
 
-    entries = distinct.mapInArrow(_index, "key long, id long")
+    entries = distinct.select("id", "signature").mapInArrow(_index, "key long, id long")
     sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = staging.put(entries.join(sizes.hint("merge"), "key"), "shared")
     # First each document is compared with the one in its entries that meets most others: a few pairs per
@@ -166,10 +188,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         placed.groupBy("key").agg(F.mode("group", True).alias("main"), F.min("group").alias("x"), F.max("group").alias("y"))
         .where("x < y").select("key", "main")
     )
-    left = staging.put(placed.join(mixed, "key"), "left")
-    outside = left.where(F.col("group") != F.col("main")).select("key", F.col("id").alias("other"), F.col("group").alias("of_other"))
+    left = staging.put(placed.join(mixed, "key").join(distinct.select("id", "n", "parity"), "id"), "left")
+    outside = left.where(F.col("group") != F.col("main")).select(
+        F.col("key").alias("at"), F.col("id").alias("other"), F.col("group").alias("of_other"),
+        F.col("n").alias("other_n"), F.col("parity").alias("other_parity"),
+    )
+    # All is judged within the join, which thus yields few pairs even where many alike documents meet.
+    apart = (F.col("key") == F.col("at")) & (F.col("group") != F.col("of_other"))
     pairs = (
-        left.join(outside, "key").where(F.col("group") != F.col("of_other"))
+        left.join(outside, apart & _may_link(*map(F.col, ("n", "parity", "other_n", "other_parity"))))
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
