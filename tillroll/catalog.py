@@ -167,6 +167,23 @@ def brand_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
     return business.brand_monthly_metrics(Model(spark, root).enriched)
 
 
+def brand_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    lines = model.current_lines(m.raw.receipts, ["ITEM_BARCODE"])
+    return business.brand_repeat_purchase(lines, repair.resolve_ambiguous_barcodes(m.brands))
+
+
+def brand_pairs_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    lines = model.current_lines(m.raw.receipts, ["ITEM_BARCODE"])
+    return business.brand_pairs_bought_together(lines, repair.resolve_ambiguous_barcodes(m.brands))
+
+
+def points_reconciliation_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    columns = ["PTS_PAYER_ID", "REWARD_PROD_PARTNER_ID", "ITEM_PTS_EARN_QTY"]
+    return business.points_reconciliation_by_partner(model.current_lines(Model(spark, root).raw.receipts, columns))
+
+
 def status_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return business.status_monthly_summary(
         Model(spark, root).latest_with("SCAN_UTC_TMS", "RECEIPT_STATUS", "TTL_SPENT_AMT", "TTL_PURCH_ITEM_QTY")

@@ -12,12 +12,14 @@ so an account that owns a large share of all receipts reaches the join as a hand
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.operators import broadcast_if_small, top_k_per_group
+from tillroll.sources.sinks import stage
 
 SPEND = "decimal(34,2)"
 DEFAULT_STATUSES = ("FINISHED", "REJECTED")
@@ -106,23 +108,24 @@ def top_brands_latest_month(detail: DataFrame, metric: str = "receipts", k: int
     """Top ``k`` brands of the latest scan month that has a known brand."""
     if metric not in _METRICS:
         raise ValueError(f"metric must be one of {sorted(_METRICS)}")
-    # Aggregate every month first: the latest month is then read off the small aggregate, and both
-    # uses share one shuffle, so the lines are read once.
+    # Every month is aggregated and ranked; the latest is then picked from one row per month, so the
+    # lines are read once.
     per_brand = known_brand_rows(detail).groupBy("MNTH_DT", "BRAND_NM").agg(
         F.count_distinct("RECEIPT_ID").alias("RECEIPT_CNT"),
         F.sum("PURCH_QTY").cast("bigint").alias("UNITS"),
         _sum_spend(),
     )
-    # One row, so broadcasting it is bounded by construction.
-    latest = per_brand.agg(F.max("MNTH_DT").alias("MNTH_DT"))
     ranked = top_k_per_group(
-        per_brand.join(F.broadcast(latest), "MNTH_DT"),
+        per_brand,
         ["MNTH_DT"],
         [F.col(_METRICS[metric]).desc_nulls_last(), F.col("TTL_SPEND").desc_nulls_last(), F.col("BRAND_NM").asc()],
         k,
         rank_col="RANK",
     )
-    return ranked.select("MNTH_DT", "RANK", "BRAND_NM", "RECEIPT_CNT", "UNITS", "TTL_SPEND").orderBy("RANK")
+    columns = ["RANK", "BRAND_NM", "RECEIPT_CNT", "UNITS", "TTL_SPEND"]
+    months = ranked.groupBy("MNTH_DT").agg(F.collect_list(F.struct(*columns)).alias("__top"))
+    latest = months.orderBy(F.col("MNTH_DT").desc_nulls_last()).limit(1)
+    return latest.select("MNTH_DT", F.inline("__top")).orderBy("RANK")
 
 
 def monthly_brand_ranks(detail: DataFrame) -> DataFrame:
@@ -136,13 +139,11 @@ def monthly_brand_ranks(detail: DataFrame) -> DataFrame:
 
 def brand_rank_change(detail: DataFrame, k: int = 5) -> DataFrame:
     """Each month's top ``k`` brands with their rank in the previous calendar month."""
-    ranks = monthly_brand_ranks(detail)
-    previous = ranks.select(
-        F.add_months("MNTH_DT", 1).alias("MNTH_DT"), "BRAND_NM", F.col("RANK").alias("PREV_RANK")
-    )
-    top = ranks.where(F.col("RANK") <= k)
+    months = Window.partitionBy("BRAND_NM").orderBy("MNTH_DT")
+    follows = F.lag("MNTH_DT").over(months) == F.add_months("MNTH_DT", -1)
+    ranks = monthly_brand_ranks(detail).withColumn("PREV_RANK", F.when(follows, F.lag("RANK").over(months)))
     return (
-        top.join(previous, ["MNTH_DT", "BRAND_NM"], "left")
+        ranks.where(F.col("RANK") <= k)
         .select(
             "MNTH_DT", "BRAND_NM", "RECEIPT_CNT", F.col("RANK").cast("int").alias("RANK"),
             F.col("PREV_RANK").cast("int").alias("PREV_RANK"),
@@ -154,15 +155,90 @@ def brand_rank_change(detail: DataFrame, k: int = 5) -> DataFrame:
 
 def brand_monthly_metrics(detail: DataFrame) -> DataFrame:
     """Receipts, lines, units, spend and buyers per scan month and brand."""
-    return known_brand_rows(detail).groupBy("MNTH_DT", "BRAND_NM").agg(
+    # Two distinct counts multiply the rows they read, so lines are first added up per receipt.
+    per_receipt = known_brand_rows(detail).groupBy("MNTH_DT", "BRAND_NM", "RECEIPT_ID", "USER_ID").agg(
+        F.count(F.lit(1)).alias("__lines"), F.sum("PURCH_QTY").alias("__units"), F.sum("__spend").alias("__spend")
+    )
+    return per_receipt.groupBy("MNTH_DT", "BRAND_NM").agg(
         F.count_distinct("RECEIPT_ID").alias("RECEIPT_CNT"),
-        F.count(F.lit(1)).alias("LINE_CNT"),
-        F.sum("PURCH_QTY").cast("bigint").alias("UNITS"),
+        F.sum("__lines").alias("LINE_CNT"),
+        F.sum("__units").cast("bigint").alias("UNITS"),
         _sum_spend(),
         F.count_distinct("USER_ID").alias("USER_CNT"),
     )
 
 
+def brand_repeat_purchase(lines: DataFrame, brand_rows: DataFrame) -> DataFrame:
+    """Per brand: buyers, purchases, buyers who came back and the median days between purchases.
+
+    A purchase is a user, a brand and a UTC scan day, however many lines or receipts that day has.
+    ``brand_rows`` hold one record per barcode; lines without a user or a known brand do not count.
+    """
+    names = brand_rows.where("ITEM_BARCODE is not null and BRAND_NM is not null").select("ITEM_BARCODE", "BRAND_NM")
+    days = (
+        lines.where(F.col("USER_ID").isNotNull()).join(broadcast_if_small(names), "ITEM_BARCODE")
+        .select("BRAND_NM", "USER_ID", C.utc_day("SCAN_UTC_TMS").alias("__day")).distinct()
+    )
+    visits = Window.partitionBy("BRAND_NM", "USER_ID").orderBy("__day")
+    numbered = days.select(
+        "BRAND_NM", F.row_number().over(visits).alias("__visit"),
+        F.date_diff("__day", F.lag("__day").over(visits)).alias("__gap"),
+    )
+    buyers, back = F.count_if(F.col("__visit") == 1), F.count_if(F.col("__visit") == 2)
+    return numbered.groupBy("BRAND_NM").agg(
+        buyers.alias("BUYER_CNT"), F.count(F.lit(1)).alias("PURCHASE_CNT"), back.alias("REPEAT_BUYER_CNT"),
+        (back / buyers).alias("REPEAT_RATE"), F.median("__gap").alias("MEDIAN_GAP_DAYS"),
+    )
+
+
+def brand_pairs_bought_together(lines: DataFrame, brand_rows: DataFrame) -> DataFrame:
+    """Pairs of brands on the same receipt: how many receipts, support, confidence both ways and lift.
+
+    ``brand_rows`` hold one record per barcode. A receipt counts once for a brand, whatever its lines.
+    """
+    names = brand_rows.where("ITEM_BARCODE is not null and BRAND_NM is not null").select("ITEM_BARCODE", "BRAND_NM")
+    baskets = (
+        lines.join(broadcast_if_small(names), "ITEM_BARCODE").groupBy("RECEIPT_ID")
+        .agg(F.sort_array(F.collect_set("BRAND_NM")).alias("__all"))
+    )
+    # A brand paired with itself counts its receipts, a pair of nulls all receipts: one aggregation gives all three.
+    firsts = baskets.select("__all", F.posexplode("__all").alias("__at", "A"))
+    pairs = firsts.select("A", F.explode(F.slice("__all", F.col("__at") + 1, F.size("__all"))).alias("B"))
+    total = baskets.select(F.lit(None).cast("string").alias("A"), F.lit(None).cast("string").alias("B"))
+    counts = stage(pairs.union(total).groupBy("A", "B").agg(F.count(F.lit(1)).alias("N")), f"brand-pairs-{uuid.uuid4()}")
+    single = counts.where("A = B")
+    of_a, of_b = (single.select(F.col("A").alias(x), F.col("N").alias(f"N_{x}")) for x in "AB")
+    receipts = counts.where("A is null").select(F.col("N").alias("N_ALL"))  # one row
+    both = counts.where("A < B").join(of_a, "A").join(of_b, "B").join(F.broadcast(receipts))
+    return both.select(
+        F.col("A").alias("BRAND_NM_A"), F.col("B").alias("BRAND_NM_B"), F.col("N").alias("RECEIPT_CNT"),
+        (F.col("N") / F.col("N_ALL")).alias("SUPPORT"), (F.col("N") / F.col("N_A")).alias("CONF_A_TO_B"),
+        (F.col("N") / F.col("N_B")).alias("CONF_B_TO_A"),
+        (F.col("N") * F.col("N_ALL") / (F.col("N_A") * F.col("N_B"))).alias("LIFT"),
+    )
+
+
+def points_reconciliation_by_partner(lines: DataFrame) -> DataFrame:
+    """Line points against header points per points payer and rewards partner.
+
+    A receipt counts, whole and once, under every pair that one of its lines has; null payers and partners
+    are values of their own. Only receipts with points in the header and on some line are compared.
+    """
+    pair, points = ["PTS_PAYER_ID", "REWARD_PROD_PARTNER_ID"], "decimal(28,2)"
+    per_receipt = lines.groupBy("RECEIPT_ID", *pair).agg(
+        F.count(F.lit(1)).alias("__lines"), F.sum("ITEM_PTS_EARN_QTY").alias("__pts"), F.max("TTL_PTS_EARN_QTY").alias("__head")
+    )
+    whole = per_receipt.withColumn("__body", F.sum("__pts").over(Window.partitionBy("RECEIPT_ID")))
+    compared = F.col("__head").isNotNull() & F.col("__body").isNotNull()
+    return whole.groupBy(*pair).agg(
+        F.sum("__lines").alias("LINE_CNT"), F.sum("__pts").cast(points).alias("LINE_PTS"),
+        F.count(F.lit(1)).alias("RECEIPT_CNT"), F.count_if(compared).alias("COMPARED_CNT"),
+        F.count_if(compared & (F.col("__head") != F.col("__body"))).alias("MISMATCH_CNT"),
+        F.sum(F.when(compared, F.col("__head"))).cast(points).alias("HEADER_PTS"),
+        F.sum(F.when(compared, F.col("__body"))).cast("decimal(38,2)").alias("RECEIPT_LINE_PTS"),
+    )
+
+
 def status_monthly_summary(latest: DataFrame) -> DataFrame:
     """Receipts, spend and stated items per scan month and status, over current versions."""
     return (

@@ -73,6 +73,15 @@ def receipt_lines(raw: DataFrame, keep_empty: bool = False, item_columns=None) -
     )
 
 
+def current_lines(raw: DataFrame, item_columns=None) -> DataFrame:
+    """Typed lines of each receipt's most recently modified version, every line once.
+
+    The version is picked among raw rows, before their items are exploded.
+    """
+    newest = raw.groupBy(F.upper("_id").alias("__id")).agg(F.max_by(F.struct(*raw.columns), "modifyDate").alias("__row"))
+    return receipt_lines(newest.select("__row.*"), item_columns=item_columns)
+
+
 def typed_users(raw: DataFrame) -> DataFrame:
     """Typed user records, one per raw row (before de-duplication)."""
     return raw.select(*[C.typed(f, F.col(f"`{f.raw}`")) for f in spec.USER])

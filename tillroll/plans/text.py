@@ -40,7 +40,8 @@ def brand_from_description(lines: DataFrame, brand_rows: DataFrame, max_words: i
     Candidate names are the distinct trimmed brand names of at most ``max_words`` words. Every run
     of 1 to ``max_words`` consecutive words of a description is looked up among the candidates by
     an equi-join on the joined words; the best match has the most words, then the most characters,
-    then comes first alphabetically.
+    then comes first alphabetically. Runs carry a digest of their description instead of its text, so
+    work and memory grow with the length of a description and not with its square.
     """
     unmatched = unmatched_lines(lines, brand_rows).where(F.col("ITEM_DESC").isNotNull())
     per_desc = unmatched.groupBy("ITEM_DESC").agg(F.count(F.lit(1)).alias("LINE_CNT"))
@@ -54,21 +55,20 @@ def brand_from_description(lines: DataFrame, brand_rows: DataFrame, max_words: i
         .select("NAME", F.array_join("__w", " ").alias("__key"), F.size("__w").alias("__nw"), F.length("NAME").alias("__nc"))
     )
 
-    tokens = per_desc.select("ITEM_DESC", words("ITEM_DESC").alias("__w"))
-    grams = (
-        tokens.select("ITEM_DESC", "__w", F.posexplode("__w").alias("__i", "__t"))
-        .select("ITEM_DESC", F.explode(F.sequence(F.lit(1), F.lit(max_words))).alias("__n"), "__w", "__i")
-        .where(F.col("__i") + F.col("__n") <= F.size("__w"))
-        .select("ITEM_DESC", F.array_join(F.slice("__w", F.col("__i") + 1, F.col("__n")), " ").alias("__key"))
-        .distinct()
-    )
+    digest = F.sha2("ITEM_DESC", 256)
+    # Zipping the words with themselves, shifted, puts every word beside the ones after it.
+    tokens = per_desc.select(digest.alias("__d"), words("ITEM_DESC").alias("__w")).where(F.size("__w") > 0)
+    shifted = tokens.select("__d", *[F.slice("__w", n + 1, F.size("__w")).alias(f"__{n}") for n in range(max_words)])
+    places = shifted.select("__d", F.inline(F.arrays_zip(*[f"__{n}" for n in range(max_words)])))
+    runs = [F.concat(*[x for n in range(size) for x in (F.lit(" "), F.col(f"__{n}"))][1:]) for size in range(1, max_words + 1)]
+    grams = places.select("__d", F.explode(F.array(*runs)).alias("__key")).where("__key is not null")
     found = grams.join(broadcast_if_small(names), "__key")
-    best = found.groupBy("ITEM_DESC").agg(
+    best = found.groupBy("__d").agg(
         F.min(F.struct(
             (-F.col("__nw")).alias("a"), (-F.col("__nc")).alias("b"), F.col("NAME").alias("c")
         )).getField("c").alias("GUESSED_BRAND_NM")
     )
-    return per_desc.join(best, "ITEM_DESC", "left").select("ITEM_DESC", "GUESSED_BRAND_NM", "LINE_CNT")
+    return per_desc.join(best, digest == F.col("__d"), "left").select("ITEM_DESC", "GUESSED_BRAND_NM", "LINE_CNT")
 
 
 # ---------------------------------------------------------------------------------------------
