@@ -48,21 +48,30 @@ def groups(nodes, linked):
     return {n: root(n) for n in nodes}
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates(spark, texts, size):
     sets = {}
     for i, text in texts:
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(own[k:k + 4]) for k in range(max(1, len(own) - 3))} if own else set()
+        sets[i] = {tuple(own[k:k + size]) for k in range(max(1, len(own) - size + 1))} if own else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     expected = groups(sets, links)
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts], DOCS)
-    got = near_duplicates.near_duplicate_groups(docs).collect()
+    got = near_duplicates.near_duplicate_groups(docs, words=size).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), expected[i]) for i in sets}
-    kept = near_duplicates.drop_near_duplicates(docs)
+    kept = near_duplicates.drop_near_duplicates(docs, words=size)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(expected.values())
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_documents_with_scattered_changes_both_stay(spark):
+    words = [f"w{i}" for i in range(1000)]
+    changed = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(words)]  # 25 words: 0.82 by fours, 0.78 by fives
+    docs = spark.createDataFrame([(1, " ".join(words), "x"), (2, " ".join(changed), "x")], DOCS)
+    assert near_duplicates.drop_near_duplicates(docs).count() == 2
+    assert near_duplicates.drop_near_duplicates(docs, words=4).count() == 1
+
+
 def test_parities_never_show_more_than_differs():
     rng = np.random.default_rng(5)
     for size, changed in ((1, 1), (40, 3), (300, 60), (5000, 900)):

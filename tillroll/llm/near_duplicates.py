@@ -31,24 +31,25 @@ CHUNKS, VALUES = 14, 6
 #: more than six standard deviations of bad luck.
 FAR = 42
 
-WORDS_PER_SHINGLE = 4
+#: Words in a shingle where a caller doesn't choose. More words tell documents with scattered changes further apart.
+WORDS_PER_SHINGLE = 5
 SIMILAR = 80  # per cent
 #: 64-bit numbers in the parity of a set.
 PARITY = 16
 
 _RANDOM = np.random.default_rng(20210301)
 _FACTORS = _RANDOM.integers(0, 2**63, CHUNKS * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
-_ORDER = _RANDOM.integers(0, 2**63, WORDS_PER_SHINGLE + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: str | None, size: int = WORDS_PER_SHINGLE) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles; a shorter text is one shingle, an empty one none."""
     words = word_hashes(text)
+    order = np.cumprod(np.full(size + 1, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
     if len(words) < size:
-        return mix(np.sum(words * _ORDER[1:len(words) + 1], keepdims=True) + np.uint64(len(words))) if len(words) else words
+        return mix(np.sum(words * order[1:len(words) + 1], keepdims=True) + np.uint64(len(words))) if len(words) else words
     total = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
-        total += words[i:len(words) - size + 1 + i] * _ORDER[i + 1]
+        total += words[i:len(words) - size + 1 + i] * order[i + 1]
     return np.unique(mix(total))
 
 
@@ -79,22 +80,26 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.reshape(len(chunks), -1)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingles(text) for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_pydict({
-            "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()),
-            "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-            "signature": pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-            "parity": pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
-        })
+def _sketch(size: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text, size) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()),
+                "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                "signature": pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+                "parity": pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
+            })
+    return rows
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
-            own = shingles(text.as_py()).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"id": [id_], "own": pa.array([own], pa.list_(pa.int64()))})
+def _sets(size: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
+                own = shingles(text.as_py(), size).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"id": [id_], "own": pa.array([own], pa.list_(pa.int64()))})
+    return rows
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +131,7 @@ def _may_link(n: Column, parity: Column, other_n: Column, other_parity: Column)
     return (F.abs(n - other_n) <= most) & (differ <= F.least(most, expected))
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, staging: Staging, name: str) -> DataFrame:
+def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, staging: Staging, name: str) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     a, b = (sketches.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "signature", "parity"))) for x in "ab")
     near = (
@@ -137,7 +142,7 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, staging: St
     near = staging.put(near, f"{name}-near")
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # The wanted documents grow with the corpus, so neither side is one to broadcast.
-    sets = staging.put(docs.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, own array<long>"), f"{name}-sets")
+    sets = staging.put(docs.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, own array<long>"), f"{name}-sets")
     both = near.join(sets.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a"
     )
@@ -148,17 +153,17 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, staging: St
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS_PER_SHINGLE) -> DataFrame:
     """The group of every document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Two documents are linked if their sets of four-word shingles share at least 80 per cent of their
+    Two documents are linked if their sets of shingles, each ``words`` words in a row, share at least 80 per cent of their
     union, and ``component_id`` is the smallest key that links lead to. Documents without words, null
     texts included, are linked with nothing. One document of each group is ``kept``: the one with the
     smallest key. Keys are whole numbers; rows that share a key are one document of the larger group.
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    sketches = staging.put(docs.mapInArrow(_sketch, "id long, n long, same binary, signature binary, parity array<long>"), "sketches")
+    sketches = staging.put(docs.mapInArrow(_sketch(words), "id long, n long, same binary, signature binary, parity array<long>"), "sketches")
     # Documents with equal sets are linked to the first of them, which alone is compared with others.
     firsts = staging.put(
         sketches.where("n > 0").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
@@ -179,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         shared.join(hubs, "key").where("hub <> id")
         .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct(), "stars",
     )
-    links = _confirm(stars, distinct, docs, staging, "stars")
+    links = _confirm(stars, distinct, docs, words, staging, "stars")
     found = connected_components(links)
     # Then, where an entry still has documents of several groups, those outside its largest group are
     # compared with all that aren't in their own group.
@@ -200,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    more = _confirm(pairs, distinct, docs, staging, "rest")
+    more = _confirm(pairs, distinct, docs, words, staging, "rest")
     groups = connected_components(links.union(more).union(copies))
     return (
         sketches.groupBy("id").agg(F.max("n").alias("n_shingles")).join(groups, "id", "left")
@@ -209,7 +214,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS_PER_SHINGLE) -> DataFrame:
     """One document of each group of near-duplicates, as it came; rows without a key stay."""
-    groups = near_duplicate_groups(docs, key, text)
+    groups = near_duplicate_groups(docs, key, text, words)
     return docs.join(groups.where("not kept").select(key), key, "left_anti").select(*docs.columns)

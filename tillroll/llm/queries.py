@@ -14,8 +14,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    """The near-duplicate group of every document, compared by four words at a time."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=4)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
