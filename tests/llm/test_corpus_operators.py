@@ -142,14 +142,29 @@ def test_language_model(spark, texts):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_schedule_stays_within_a_block_of_every_target():
-    slots = mixing.slots_per_period({"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05})
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05},
+    {"a": 2 ** 0.5, "b": 3 ** 0.5, "c": 0.0004, None: 0.1},
+    {f"s{i}": (i + 1) ** 0.5 for i in range(1500)},
+])
+def test_schedule_stays_within_a_block_of_every_target(weights):
+    total, length = sum(weights.values()), 30_000
     served = Counter()
-    for source, number, slot in mixing.schedule(slots):
+    for source, number, slot in mixing.schedule(weights, dict.fromkeys(weights, length)):
+        if slot == length:
+            break
         assert number == served[source]
         served[source] += 1
-        assert all(abs(served[s] - (slot + 1) * n / mixing.PERIOD) < 1 for s, n in slots.items())
-    assert served == slots
+        assert abs(served[source] - (slot + 1) * weights[source] / total) < 1 + 1e-6
+        if slot % 997 == 0:
+            assert all(abs(served[s] - (slot + 1) * w / total) < 1 + 1e-6 for s, w in weights.items())
+    assert sum(served.values()) == length
+
+
+def test_mixture_of_many_sources(spark):
+    docs = spark.createDataFrame([(i, "x" * 10, f"s{i % 1200}") for i in range(2400)], "doc_id long, text string, source string")
+    order = mixing.mixture_order(docs, mixing.tempered_weights(docs), block_chars=10).collect()
+    assert sorted(r["slot"] for r in order) == list(range(2400))
 
 
 def test_mixture_keeps_all_documents(spark, monkeypatch):

@@ -3,50 +3,69 @@
 Each source's documents are cut into blocks of equal size. Block j of a source with weight w may start
 at slot j / w and is due by slot (j + 1) / w, and one block is served in each slot: of those that
 may start, the one that is due first. The order that comes out keeps every source within one block of its
-target at any point. Weights are whole numbers of slots per period, so the schedule repeats: one period is
-worked out once, and every block finds its slot from it without a look at any other block.
+target at any point. Times follow from the exact weights, so that no error adds up however long the
+mixture is. The schedule needs the number of blocks of each source only; it is written out block by block,
+and documents find their slot by a join.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil, floor
+from itertools import batched
+from math import ceil, lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1_000
 #: Characters in a block, and documents numbered by one task at a time.
 BLOCK_CHARS = 100_000
 GROUP_DOCS = 100_000
 
 
-def slots_per_period(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Whole slots for each source, at least one, by largest remainder; they add up to the period."""
-    if not weights or min(weights.values()) <= 0 or len(weights) > period:
-        raise ValueError("give every source a weight above 0, and no more sources than slots in a period")
-    total = sum(map(Fraction, weights.values()))
-    exact = {s: Fraction(w) * period / total for s, w in weights.items()}
-    slots = {s: max(1, floor(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (slots[s] - exact[s], s is None, s or ""))
-    while (missing := period - sum(slots.values())) > 0:
-        for s in order[:missing]:
-            slots[s] += 1
-    while sum(slots.values()) > period:
-        slots[max(slots, key=lambda s: (slots[s] - exact[s] if slots[s] > 1 else -1, s or ""))] -= 1
-    return slots
-
-
-def schedule(slots: dict[str | None, int], period: int = PERIOD) -> list[tuple[str | None, int, int]]:
-    """Source, number of the block and slot, for the blocks of one period: earliest deadline first."""
-    served = dict.fromkeys(slots, 0)
-    out = []
-    for slot in range(period):
-        ready = [s for s, n in slots.items() if served[s] < n and served[s] * period // n <= slot]
-        due = min(ready, key=lambda s: (ceil(Fraction((served[s] + 1) * period, slots[s])), s is None, s or ""))
-        out.append((due, served[due], slot))
-        served[due] += 1
-    return out
+def whole_shares(weights: dict[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in exactly the proportions of the weights."""
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("give every source a weight above 0")
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = lcm(*(x.denominator for x in exact.values()))
+    return {s: int(x * scale) for s, x in exact.items()}
+
+
+def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) -> Iterator[tuple[str | None, int, int]]:
+    """Source, number of the block and slot, earliest deadline first, until each source has had its ``blocks``.
+
+    The slots of a source that has run out pass unused.
+    """
+    shares = whole_shares(weights)
+    total = sum(shares.values())
+    names = sorted(shares, key=lambda s: (s is None, s or ""))
+    share, last = [shares[s] for s in names], [blocks.get(s, 0) for s in names]
+    served, open_sources = [0] * len(names), sum(n > 0 for n in last)
+    waiting, ready, slot = [(0, i) for i in range(len(names))], [], 0  # by release, and by deadline
+    while open_sources:
+        while waiting and waiting[0][0] <= slot:
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(served[i] + 1) * total // share[i]), i))
+        _, i = heapq.heappop(ready)
+        if served[i] < last[i]:
+            yield names[i], served[i], slot
+            open_sources -= served[i] + 1 == last[i]
+        served[i] += 1
+        heapq.heappush(waiting, (served[i] * total // share[i], i))
+        slot += 1
+
+
+def _schedule_rows(weights: dict[str | None, float], blocks: dict[str | None, int]):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _ in range(batch.num_rows):
+                for part in batched(schedule(weights, blocks), 10_000):
+                    names, turns, times = zip(*part)
+                    yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()), "turn": turns, "time": times})
+    return rows
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> dict[str | None, float]:
@@ -56,7 +75,7 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5
 
 def mixture_order(
     docs: DataFrame, weights: dict[str | None, float], key: str = "doc_id", source: str = "source", text: str = "text",
-    block_chars: int = BLOCK_CHARS, period: int = PERIOD, seed: int = 0,
+    block_chars: int = BLOCK_CHARS, seed: int = 0,
 ) -> DataFrame:
     """Where each document goes: ``key``, ``source``, ``block``, ``slot`` and ``place``.
 
@@ -69,15 +88,16 @@ def mixture_order(
     """
     chars = F.greatest(F.coalesce(F.length(text), F.lit(1)), F.lit(1)).cast("long")
     sized = docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), chars.alias("chars"))
-    counts = {r[0]: r[1] for r in sized.groupBy("source").count().collect()}  # a row for each source
+    sizes = sized.groupBy("source").agg(F.count("*"), F.sum("chars")).collect()  # a row for each source
+    counts = {r[0]: r[1] for r in sizes}
     if unknown := set(counts) - set(weights):
         raise ValueError(f"no weight for {sorted(map(str, unknown))}")
-    slots = slots_per_period(weights or {None: 1.0}, period)
+    weights = weights or {None: 1.0}
     spark = docs.sparkSession
     # A large source is numbered by many tasks: its documents are dealt to groups, and the groups' sizes,
     # added up in order, say where each group begins.
     sources = spark.createDataFrame(
-        [(s, max(1, ceil(counts.get(s, 0) / GROUP_DOCS)), n) for s, n in slots.items()], "name string, groups int, share long"
+        [(s, max(1, ceil(counts.get(s, 0) / GROUP_DOCS))) for s in weights], "name string, groups int"
     )
     grouped = (
         sized.groupBy("key", "source").agg(F.sum("chars").alias("chars"))
@@ -98,11 +118,11 @@ def mixture_order(
         .withColumn("block", F.floor(F.col("place") / block_chars))
         .drop("name", "part")
     )
-    times = spark.createDataFrame(schedule(slots, period), "name string, turn long, time long")
+    blocks = {r[0]: ceil(r[2] / block_chars) for r in sizes}
+    times = spark.range(0, 1, 1, 1).mapInArrow(_schedule_rows(weights, blocks), "name string, turn long, time long")
     return (
-        placed.join(F.broadcast(times), F.col("source").eqNullSafe(F.col("name")) & (F.col("block") % F.col("share") == F.col("turn")))
-        .select(F.col("key").alias(key), F.col("source").alias(source), "block",
-                (F.floor(F.col("block") / F.col("share")) * period + F.col("time")).alias("slot"), "place")
+        placed.join(times, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("turn")))
+        .select(F.col("key").alias(key), F.col("source").alias(source), "block", F.col("time").alias("slot"), "place")
     )
 
 
