@@ -9,9 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import embedding_duplicates, language_model, mixing, near_duplicates, repeats
 from tillroll.llm.components import connected_components
+from tillroll.llm.staging import Staging
 
 DOCS = "doc_id long, text string, signature string"
 
@@ -142,6 +144,24 @@ def test_language_model(spark, texts):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_language_model_learns_what_follows_every_word(spark):
+    rows = [(i, " ".join(f"a{k} b{k}" for k in range(i % 10, 10_000, 10)), "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for row in language_model.score_documents(docs, F.col("doc_id") < 30).where("doc_id >= 30").collect():
+        assert row["score"] > 0.7 * row["base_score"]  # each word follows from the one before
+
+
+def test_chances_after_a_word_add_up_to_one(spark):
+    counts = {("a", "b"): 5, ("a", "c"): 1, ("b", "a"): 3, ("c", "a"): 1, ("b", "c"): 2}
+    number = {"a": 1, "b": 2, "c": 3, "unknown": 4}
+    cells = spark.createDataFrame(
+        [(number[x], number[y], counts.get((x, y), 0)) for x in number for y in number], "context long, word long, n long"
+    )
+    model, total, kinds = language_model.fit_pairs(cells, Staging(spark, "test"))
+    assert (total, kinds) == (12, 3)
+    assert all(r[1] == pytest.approx(1) for r in model.groupBy("context").agg(F.sum("chance")).collect())
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05},
     {"a": 2 ** 0.5, "b": 3 ** 0.5, "c": 0.0004, None: 0.1},

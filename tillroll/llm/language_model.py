@@ -1,35 +1,33 @@
 """Perplexity of documents under a hierarchical Pitman-Yor language model.
 
-Every frequent word has a restaurant for the words that follow it, and all these share one parent
-restaurant. Customers (tokens) sit at tables by the Chinese restaurant process; each table sends one
-customer to the parent, so a word that follows many words weighs more there than one that often follows
-the same. Seatings are drawn by Gibbs sampling, restaurant by restaurant in parallel, and the predictive
-probabilities of several seatings are averaged.
-
-Restaurants seat the most frequent words one by one and all others as one dish, which keeps the model at a
-fixed size. What a word of that dish is follows from its own count over the whole corpus, and words never
-seen share what the discounts of the rare ones leave over. Probabilities of all known words and of the
-unknown word add up to one.
+Every word has a restaurant for the words that follow it, and all these share one parent restaurant.
+Customers (tokens) sit at tables by the Chinese restaurant process; each table sends one customer to the
+parent, so a word that follows many words weighs more there than one that often follows the same. The
+parent's own tables draw from all known words and the unknown one alike.
+
+The model is a table of word pairs that grows with the corpus. Seatings are drawn by Gibbs sampling for all
+pairs at once: a pair needs to know only how many tables its restaurant had in the sweep before, so that a
+restaurant of any size is spread over many tasks. After each word, the probabilities of all known words and of
+the unknown word add up to one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.hashing import word_hashes
+from tillroll.llm.hashing import mix, word_hashes
 from tillroll.llm.staging import Staging
 
-#: Restaurants, dishes they tell apart, and words whose counts every task knows.
-CONTEXTS, DISHES, FREQUENT = 500, 8_000, 250_000
 #: Stands before the first and after the last word of a document.
 END = np.uint64(0xE2D0F7E57)
 STRENGTH = 1.0
+#: Sweeps over all restaurants, and seatings of the last one that are averaged.
+SWEEPS, SAMPLES = 3, 5
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -41,63 +39,33 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 5 == 1
 
 
-def _count_words(batches):
-    for batch in batches:
-        if found := [tokens(text) for text in batch["text"].to_pylist()]:
-            words, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": counts.astype(np.int64)})
-
-
-@dataclass
-class Lexicon:
-    """The frequent words, sorted by hash: their counts, and their numbers as dish and as restaurant."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    dishes: np.ndarray
-    contexts: np.ndarray
-
-    def parts(self) -> tuple:
-        return self.words, self.counts, self.dishes, self.contexts
-
-
-def lexicon(counts: DataFrame, frequent: int, dishes: int, contexts: int) -> Lexicon:
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    words = top["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    rank = np.arange(len(words))
-    return Lexicon(
-        words[order], top["n"].to_numpy()[order],
-        np.minimum(rank, dishes)[order], np.minimum(rank, contexts)[order],
-    )
+def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    """Each token of the texts with the one before it, and the number of its text."""
+    found = [tokens(text) for text in texts]
+    before = [np.concatenate((own[-1:], own[:-1])) for own in found]
+    return np.concatenate(before), np.concatenate(found), np.repeat(np.arange(len(found)), [len(own) for own in found])
 
 
-def look_up(found: np.ndarray, words: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
-    if not len(words):
-        return np.full(len(found), default)
-    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-    return np.where(words[at] == found, values[at], default)
-
-
-def places(text: str | None, parts: tuple, dishes: int, contexts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A text's tokens, with the dish of each and the restaurant that it is served in."""
-    words, _, as_dish, as_context = parts
-    own = tokens(text)
-    dish = look_up(own, words, as_dish, dishes)
-    before = look_up(np.concatenate((own[-1:], own[:-1])), words, as_context, contexts)
-    return own, dish, before
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of all documents, counted in those that are learned from."""
+    for batch in batches:
+        if batch.num_rows:
+            before, own, text = token_pairs(batch["text"].to_pylist())
+            learned = np.array(batch["train"].to_pylist(), float)[text]
+            _, at, which = np.unique(mix(before) + own, return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "context": before[at].view(np.int64), "word": own[at].view(np.int64),
+                "n": np.bincount(which, learned, len(at)).astype(np.int64),
+            })
 
 
-def _count_cells(shared, dishes: int, contexts: int):
-    def rows(batches):
-        for batch in batches:
-            cells = [np.zeros(0, np.int64)]
-            for text in batch["text"].to_pylist():
-                _, dish, before = places(text, shared.value, dishes, contexts)
-                cells.append(before * (dishes + 1) + dish)
-            found, n = np.unique(np.concatenate(cells), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"cell": found, "n": n.astype(np.int64)})
-    return rows
+def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            before, own, text = token_pairs(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"].take(pa.array(text)), "context": before.view(np.int64), "word": own.view(np.int64),
+            })
 
 
 def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, discount: float, rng) -> np.ndarray:
@@ -117,145 +85,111 @@ def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, discount
     return tables
 
 
-def _restaurants(parent: np.ndarray, discount: float, warm_up: int, samples: int, seed: int):
-    def run(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        """Mean tables and mean predictive probability of each dish; dish -1 has what new tables get."""
-        rng = np.random.default_rng([seed, key[0]])
-        cells = cells.sort_values(["context", "dish"])
-        names, context = np.unique(cells["context"], return_inverse=True)
-        dish, customers = cells["dish"].to_numpy(), cells["n"].to_numpy(float)
-        total, above = np.bincount(context, customers), parent[dish]
-        drawn = np.ones(len(dish))
-        tables, chance, left = np.zeros(len(dish)), np.zeros(len(dish)), np.zeros(len(names))
-        for sweep in range(warm_up + samples):
-            drawn = seat(customers, np.bincount(context, drawn)[context] - drawn, above, discount, rng)
-            if sweep >= warm_up:
-                new = (STRENGTH + discount * np.bincount(context, drawn)) / (STRENGTH + total)
-                tables += drawn / samples
-                left += new / samples
-                chance += ((customers - discount * drawn) / (STRENGTH + total[context]) + new[context] * above) / samples
-        return pd.DataFrame({
-            "context": np.append(names[context], names), "dish": np.append(dish, np.full(len(names), -1)),
-            "tables": np.append(tables, np.zeros(len(names))), "chance": np.append(chance, left),
-        })
-    return run
-
-
 def discount_of(once: int, twice: int) -> float:
     """The discount that suits how many things were counted once and twice."""
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def fit_transitions(cells: DataFrame, dishes: int, contexts: int, rounds: int = 3, samples: int = 5) -> np.ndarray:
-    """Base-10 logarithms of the probability of each dish (column) after each context (row).
+def _seat_all(discount: float, samples: int, seed: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Draws new tables, on average over ``samples``; the first key of a batch seeds its draws."""
+        for batch in batches:
+            if batch.num_rows:
+                rng = np.random.default_rng([seed, batch[0][0].as_py() % 2**64])
+                customers, others, above = (batch[c].to_numpy().astype(float) for c in ("n", "others", "above"))
+                drawn = sum(seat(customers, others, above, discount, rng) for _ in range(samples)) / samples
+                kept = {c: batch[c] for c in batch.schema.names if c not in ("others", "above", "tables")}
+                yield pa.RecordBatch.from_pydict(kept | {"tables": drawn})
+    return rows
+
+
+def _discount(counts: DataFrame, column: str) -> float:
+    return discount_of(*counts.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first())
 
-    The last row is for words after which no restaurant is kept: the parent restaurant's own.
+
+def _with_tables(own: DataFrame, key: str, seated: DataFrame) -> DataFrame:
+    """Adds all tables of a restaurant or of a word; a pair seen once always has one."""
+    drawn = seated.groupBy(key).agg(F.sum("tables").alias("drawn"))
+    return own.join(drawn, key, "left").withColumn("tables", F.col("single") + F.coalesce("drawn", F.lit(0.0))).drop("drawn")
+
+
+def _parent(words: DataFrame, kinds: int, staging: Staging, sweep: int) -> tuple[DataFrame, float]:
+    """The parent's probability of each known word (``word``, ``count``, ``above``) and of the unknown word."""
+    discount, each = _discount(words, "tables"), 1 / (kinds + 1)
+    customers = words.select("word", "count", F.col("tables").alias("n"))
+    seated = staging.put(
+        customers.withColumns({"others": F.lit(kinds - 1.0), "above": F.lit(each)}).sortWithinPartitions("word")
+        .mapInArrow(_seat_all(discount, 1, sweep), "word long, count long, n double, tables double"), f"parent-{sweep}",
+    )
+    total, tables = seated.agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+    unknown = (STRENGTH + discount * tables) / (STRENGTH + total) * each
+    return seated.select("word", "count", ((F.col("n") - discount * F.col("tables")) / (STRENGTH + total) + unknown).alias("above")), unknown
+
+
+def fit_pairs(cells: DataFrame, staging: Staging) -> tuple[DataFrame, int, int]:
+    """The probability ``chance`` of each pair in ``cells`` (context, word, n); the tokens and the words learned from.
+
+    Pairs with ``n`` 0 are judged like the others. ``count`` is how often the word was seen at all.
     """
-    inside = cells.where(F.col("context") < contexts)
-    seen = cells.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = discount_of(*seen)
-    direct = np.zeros(dishes + 1)
-    for r in cells.where(F.col("context") == contexts).collect():  # a row for each dish
-        direct[r["dish"]] = r["n"]
-    totals = np.zeros(dishes + 1)
-    for r in cells.groupBy("dish").agg(F.sum("n").alias("n")).collect():
-        totals[r["dish"]] = r["n"]
-    at_parent = totals
-    # A task draws the seatings of several restaurants; none has more than ``dishes`` + 1 dishes.
-    run = lambda parent, seed, warm_up, n: inside.groupBy(F.col("context") % 16).applyInPandas(
-        _restaurants(parent, discount, warm_up, n, seed), "context int, dish int, tables double, chance double"
+    seen = cells.where("n > 0")
+    single = F.count_if(F.col("n") == 1).alias("single")
+    words = staging.put(seen.groupBy("word").agg(F.sum("n").alias("count"), single), "words")
+    contexts = staging.put(seen.groupBy("context").agg(F.sum("n").alias("customers"), single), "contexts")
+    total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    discount = _discount(seen, "n")
+    seated = seen.where("n > 1").withColumn("tables", F.lit(1.0))
+    for sweep in range(SWEEPS):
+        parent, unknown = _parent(_with_tables(words, "word", seated), kinds, staging, sweep)
+        restaurants = _with_tables(contexts, "context", seated).select("context", F.col("tables").alias("all"))
+        asked = (
+            seated.join(restaurants, "context").join(parent.select("word", "above"), "word")
+            .select("context", "word", "n", "above", (F.col("all") - F.col("tables")).alias("others"))
+            .sortWithinPartitions("context", "word")
+        )
+        draw = _seat_all(discount, SAMPLES if sweep == SWEEPS - 1 else 1, sweep)
+        seated = staging.put(asked.mapInArrow(draw, "context long, word long, n long, tables double"), f"seated-{sweep}")
+        if sweep:
+            staging.drop(f"seated-{sweep - 1}")
+            staging.drop(f"parent-{sweep - 1}")
+    restaurants = _with_tables(contexts, "context", seated).select(
+        "context", (STRENGTH + F.col("customers")).alias("size"), (STRENGTH + discount * F.col("tables")).alias("open")
     )
-    parent = lambda customers: (customers + 0.5) / (customers + 0.5).sum()
-    for r in range(rounds):
-        sent = run(parent(at_parent), r, 1, 1).where("dish >= 0").groupBy("dish").agg(F.sum("tables").alias("n")).collect()
-        at_parent = direct.copy()
-        for row in sent:
-            at_parent[row["dish"]] += row["n"]
-    above = parent(at_parent)
-    chances = run(above, rounds, 2, samples).select("context", "dish", F.col("chance").cast("float"))
-    context, dish, chance = (c.to_numpy() for c in chances.toArrow().columns)
-    out = np.tile(above.astype(np.float32), (contexts + 1, 1))
-    out[context[dish < 0]] *= chance[dish < 0][:, None]
-    out[context[dish >= 0], dish[dish >= 0]] = chance[dish >= 0]
-    return np.log10(out, out=out)
-
-
-def _score(shared, dishes: int, contexts: int, base_total: float):
-    def rows(batches):
-        parts, transitions = shared.value
-        words, counts = parts[:2]
-        for batch in batches:
-            out = []
-            for id_, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                own, dish, before = places(text, parts, dishes, contexts)
-                n = look_up(own, words, counts, 0)
-                # Words of the shared dish need their own count; the frequent ones have it here.
-                rare, known = dish == dishes, n > 0
-                out.append((
-                    id_, len(own), int(known.sum()), float(np.log10((n[known] + 0.5) / base_total).sum()),
-                    float(transitions[before, dish].astype(float).sum()), n[rare & known], own[~known].view(np.int64),
-                ))
-            names = ("id", "n_tokens", "n_known", "base", "score", "rare", "asked")
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_pydict({n: pa.array(c, k) for n, c, k in zip(names, list(zip(*out)) or [()] * 7, kinds)})
-    return rows
+    size, one = F.coalesce("size", F.lit(STRENGTH)), F.lit(1.0)
+    own = F.when(F.col("n") > 0, F.col("n") - discount * F.coalesce("tables", one)).otherwise(0.0)
+    return (
+        cells.join(seated.select("context", "word", "tables"), ["context", "word"], "left")
+        .join(restaurants, "context", "left").join(parent, "word", "left")
+        .select("context", "word", "n", F.coalesce("count", F.lit(0)).alias("count"),
+                ((own + F.coalesce("open", F.lit(STRENGTH)) * F.coalesce("above", F.lit(unknown))) / size).alias("chance"))
+    ), total, kinds
 
 
-def score_documents(
-    docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text",
-    contexts: int = CONTEXTS, dishes: int = DISHES, frequent: int = FREQUENT,
-) -> DataFrame:
+def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores all documents with a model of those for which ``train`` is true.
 
     Gives ``key``, ``n_tokens``, ``n_known`` (tokens that occur in the training documents),
     ``train_tokens``, ``base_score`` and ``score``: base-10 logarithms of the text's probability under
     smoothed word frequencies and under this model. A text is lower-cased in ASCII and parted by white
     space, and its end counts as a token, so that null and empty texts have one. The perplexity is
-    ``10 ** (-score / n_tokens)``.
+    ``10 ** (-score / n_tokens)``. Rows that share a key count as one document.
     """
     staging = Staging(docs.sparkSession, "language-model")
-    context = docs.sparkSession.sparkContext
-    every = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), train.alias("train"))
-    learned = every.where("train").select("text")
-    counts = staging.put(
-        learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts"
-    )
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = lexicon(counts, frequent, dishes, contexts)
-    parts = context.broadcast(known.parts())
+    every = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     cells = staging.put(
-        learned.mapInArrow(_count_cells(parts, dishes, contexts), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-        .select(F.floor(F.col("cell") / (dishes + 1)).cast("int").alias("context"), (F.col("cell") % (dishes + 1)).cast("int").alias("dish"), "n"),
-        "cells",
-    )
-    transitions = fit_transitions(cells, dishes, contexts)
-
-    # The words that restaurants don't tell apart: their own restaurant has one table for each word.
-    common = known.counts[known.dishes < dishes]
-    rare_total, rare_kinds = total - int(common.sum()), kinds - len(common)
-    low = counts.join(F.broadcast(docs.sparkSession.createDataFrame(
-        [(int(w),) for w in known.words[known.dishes < dishes].view(np.int64)], "word long")), "word", "left_anti")
-    discount = discount_of(*low.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    size = STRENGTH + rare_total
-    of_rare = lambda n: F.log10(F.when(n > 0, n - discount).otherwise(STRENGTH + discount * rare_kinds) / size)
-    base_total = total + 0.5 * (kinds + 1)
-    of_base = lambda n: F.log10((n + 0.5) / base_total)
-
-    scored = staging.put(every.select("id", "text").mapInArrow(
-        _score(context.broadcast((known.parts(), transitions)), dishes, contexts, base_total),
-        "id long, n_tokens long, n_known long, base double, score double, rare array<long>, asked array<long>",
-    ), "scored")
-    asked = scored.select("id", F.explode("asked").alias("word")).join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    answers = asked.groupBy("id").agg(
-        F.count_if(F.col("n") > 0).alias("more"), F.sum(of_base(F.col("n"))).alias("more_base"), F.sum(of_rare(F.col("n"))).alias("more_score")
+        every.select("text", "train").mapInArrow(_count_pairs, "context long, word long, n long")
+        .groupBy("context", "word").agg(F.sum("n").alias("n")), "cells",
     )
-    own = F.aggregate("rare", F.lit(0.0), lambda s, n: s + of_rare(n))
-    zero = F.lit(0)
-    return scored.join(answers, "id", "left").select(
-        F.col("id").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + own + F.coalesce("more_score", zero)).alias("score"),
+    model, total, kinds = fit_pairs(cells, staging)
+    pair = F.xxhash64("context", "word").alias("pair")
+    judged = model.select(
+        pair, (F.col("count") > 0).alias("known"), F.log10("chance").alias("score"),
+        F.log10((F.col("count") + 0.5) / (total + 0.5 * (kinds + 1))).alias("base"),
     )
+    asked = every.select("id", "text").mapInArrow(_document_pairs, "id long, context long, word long").select("id", pair)
+    return asked.join(judged, "pair").groupBy("id").agg(
+        F.count("*").alias("n_tokens"), F.count_if("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"),
+    ).withColumnRenamed("id", key)
 
 
 def perplexity_report(docs: DataFrame) -> DataFrame:
