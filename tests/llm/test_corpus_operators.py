@@ -103,6 +103,25 @@ def test_repeats(spark, texts):
     assert repeats.repeats_report(docs.limit(0)).count() == 0
 
 
+def test_an_anchor_with_much_text_is_spread_over_tasks(spark, monkeypatch):
+    # One short line in every document, each time with other text around it; two documents share more than that.
+    rng = random.Random(3)
+    some = lambda: "".join(rng.choices("abcdefgh ", k=60))
+    line = "Printed on recycled paper, 2019."
+    rows = [(i, some() + line + some(), "x") for i in range(200)]
+    rows.append((200, some() + rows[7][1][40:110] + some(), "x"))
+    docs = spark.createDataFrame(rows, DOCS)
+    indexed = []
+    for size in (repeats.INDEX_BYTES, 2000):
+        monkeypatch.setattr(repeats, "INDEX_BYTES", size)
+        by_string = repeats.repeats_by_string
+        monkeypatch.setattr(repeats, "repeats_by_string", lambda owned: indexed.append(owned.count()) or by_string(owned))
+        found = {r["doc_id"]: (r["starts"], r["ends"]) for r in repeats.find_repeats(docs).collect() if r["starts"]}
+        assert found == {200: ([60], [130])}
+        monkeypatch.setattr(repeats, "repeats_by_string", by_string)
+    assert indexed[0] == 0 and indexed[1] >= 100
+
+
 def test_embeddings(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "LEAF", 20)
     monkeypatch.setattr(embedding_duplicates, "BLOCK", 30)

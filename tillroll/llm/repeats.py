@@ -7,6 +7,8 @@ are; equal pieces fold into one that belongs to the first document. The rest is
 transform is built over the pieces and cut into runs, the length that neighbouring suffixes share is
 measured at the ends of runs alone, and streaming through the text gives all other lengths, because each
 is one less than the one before it. Suffixes that share 50 bytes are one string, whose first document keeps it.
+Where one anchor has more text than an index takes, its pieces are taken apart into their strings, which are
+spread over all tasks by their own hashes.
 """
 
 from __future__ import annotations
@@ -169,6 +171,30 @@ def _index_group(table: pa.Table) -> pa.Table:
     })
 
 
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and place of every string of LENGTH bytes in each piece."""
+    for batch in batches:
+        for found, piece, owner, data in zip(*(batch[c].to_pylist() for c in ("anchor", "piece", "owner", "bytes"))):
+            sums = prefix_sums(np.frombuffer(data, np.uint8))
+            own = part_hashes(sums, slice(len(sums) - LENGTH), slice(LENGTH, None)).view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "anchor": np.full(len(own), found), "piece": np.full(len(own), piece), "owner": np.full(len(own), owner),
+                "string": own, "low": np.arange(len(own), dtype=np.int32),
+            })
+
+
+def repeats_by_string(owned: DataFrame) -> DataFrame:
+    """What ``_index_group`` finds, without bringing the pieces of an anchor together."""
+    strings = owned.select("anchor", "piece", "owner", "bytes").mapInArrow(
+        _string_rows, "anchor long, piece long, owner long, string long, low int"
+    )
+    firsts = strings.groupBy("anchor", "string").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
+    return (
+        strings.join(firsts.select("anchor", "string", "first"), ["anchor", "string"]).where("owner > first")
+        .select("anchor", "piece", "low", (F.col("low") + LENGTH).alias("high"))
+    )
+
+
 def cut(text: bytes, starts, ends) -> bytes:
     """What is left of a text without the given spans."""
     return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
@@ -221,8 +247,15 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         rows.groupBy("anchor", "piece").agg(F.min("id").alias("owner"), F.first("bytes").alias("bytes")), "pieces"
     )
     size = owned.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    large = owned.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > INDEX_BYTES).select("anchor")
     group = F.pmod(F.xxhash64("anchor"), F.lit(size // INDEX_BYTES + 1))
-    inside = owned.groupBy(group.alias("group")).applyInArrow(_index_group, "anchor long, piece long, low int, high int")
+    # Large anchors are few: no more than the indexes.
+    large = F.broadcast(staging.put(large, "large"))
+    inside = (
+        owned.join(large, "anchor", "left_anti").groupBy(group.alias("group"))
+        .applyInArrow(_index_group, "anchor long, piece long, low int, high int")
+        .union(repeats_by_string(owned.join(large, "anchor", "left_semi")))
+    )
     inside = inside.groupBy("anchor", "piece").agg(F.collect_list(F.struct("low", "high")).alias("inside"))
     spans = staging.put(owned.select("anchor", "piece", "owner").join(inside, ["anchor", "piece"], "left"), "spans")
     staging.drop("pieces")
