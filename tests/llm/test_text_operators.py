@@ -84,6 +84,18 @@ def test_toxicity_learns_new_words_and_survives_missing_labels(spark):
     assert toxicity.toxicity_report(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_rare_insults_are_learned_and_common_ones_known(spark):
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    text = lambda i: " ".join(words[(i * 7 + i // 300 + j * 13) % 200] for j in range(8)) + (" grumblax" if i % 300 == 0 else "")
+    docs = spark.createDataFrame([(i, text(i)) for i in range(9000)], DOCS)
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))  # 30 of 3,000 hold the insult
+    few = labels.where("toxic = 0 or doc_id % 600 = 0 or doc_id % 300 <> 0")
+    stems = toxicity.fit_toxicity(docs, few).stems  # 15 of 2,985
+    assert stems and all("grumblax$".startswith(s) for s in stems)
+    known = toxicity.ClauseCounter(frozenset())
+    assert all(known.count(t)[0] > 0 for t in ("What a coward.", "Those morons again", "So ein Trottel", "Quel crétin"))
+
+
 def test_contamination(spark):
     item = " ".join(f"b{i}" for i in range(15))
     docs = spark.createDataFrame([

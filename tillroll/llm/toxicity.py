@@ -8,6 +8,7 @@ kind. Weights for these kinds, and the stems that count as insults, are learned
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -20,10 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words of each symbol in English, French, German and Spanish. Learned stems are added to the insults.
+#: Words of each symbol in English, French, German and Spanish. Learned stems and plurals are added to the insults.
 WORDS = {
-    "insult": "idiot moron scum loser trash clown stupid pathetic worthless disgusting imbécile connard salaud abruti "
-              "dummkopf arschloch idioten estúpido imbécil pendejo",
+    "insult": "idiot idiotic moron moronic imbecile cretin halfwit dimwit nitwit dunce fool dumb dumbass stupid brainless "
+              "scum scumbag lowlife loser trash garbage filth vermin maggot parasite clown buffoon pathetic worthless useless "
+              "disgusting despicable repulsive vile coward liar creep pervert weirdo freak psycho lunatic bastard bitch "
+              "asshole arsehole jackass dickhead prick twat wanker tosser bellend shithead douchebag slut whore bigot hypocrite "
+              "crétin imbécile connard connasse conne salaud salope abruti débile ordure enfoiré enculé bouffon minable "
+              "dummkopf arschloch arschlöcher idioten trottel vollidiot depp blödmann schwachkopf mistkerl drecksack schlampe "
+              "wichser abschaum versager hurensohn miststück "
+              "idiota estúpido estúpida imbécil imbéciles pendejo pendeja gilipollas cabrón cabrona cabrones tonto tarado "
+              "basura escoria puta inútil",
     "threat": "kill murder strangle slaughter tuerai tuer umbringen töten mataré matar",
     "target": "you your youre he she they them tu vous toi ton du dich dein ihr sie tú usted ustedes",
     "negation": "not never no isnt arent dont ne pas jamais nicht kein keine nie nunca jamás",
@@ -35,6 +43,9 @@ FEATURES = ("insult", "threat", "aimed", "negated", "reported")
 #: Weights, bias last, that hold as far as the labelled documents don't say otherwise.
 PRIOR = np.array([2.0, 2.0, 0.5, -1.0, -1.0, -2.5])
 
+#: Labelled toxic documents that a stem has to be in, and how many stems chance may bring in.
+LEAST, BY_CHANCE = 5, 0.01
+
 TOKENS = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 STEM_LENGTHS = range(4, 9)
 
@@ -103,7 +114,8 @@ class ClauseCounter:
 
     def __init__(self, stems: frozenset[str]):
         self.arcs = grammar()
-        self.words = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
+        self.words = {f"{word}s": "insult" for word in WORDS["insult"].split()}
+        self.words |= {word: symbol for symbol, words in WORDS.items() for word in words.split()}
         self.stems = stems
         self.known: dict[str, str] = {}
 
@@ -156,7 +168,7 @@ def stem_contexts(text: str | None) -> dict[str, int]:
 def _count_stems(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, int]:
     """Documents that hold each stem.
 
-    With ``wanted`` None these are the stems that a hundredth of all rows holds and that follow several
+    With ``wanted`` None these are the stems that at least LEAST rows hold and that follow several
     different words. Copies of one document repeat its words in one context, an insult has many.
     """
     shared = rows.sparkSession.sparkContext.broadcast(wanted)
@@ -183,18 +195,31 @@ def _count_stems(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, in
     )
     if wanted is None:
         varied = F.col("contexts") >= F.least(F.lit(20), F.col("n") / 2)
-        counted = counted.where((F.col("n") >= max(5, rows.count() // 100)) & varied)
-    # A document has a limited number of stems, so few can be in a hundredth of all documents.
+        counted = counted.where((F.col("n") >= LEAST) & varied)
+    # Bounded by the number of labelled documents that are used.
     return {r["stem"]: r["n"] for r in counted.collect()}
 
 
 def choose_stems(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, odds: float) -> frozenset[str]:
-    """Stems whose share of toxic documents is ``odds`` times their share of clean ones.
+    """Stems whose share of toxic documents is ``odds`` times their share of clean ones, beyond chance.
+
+    If toxic and clean documents held a stem alike, the probability of a count as high as the one found
+    would be at most e to the power of minus its evidence (Chernoff's bound). All stems are tested at
+    once, so the evidence has to grow with their number.
 
     A longer stem that is about as frequent stands for a shorter one, and a stem that begins with a
     chosen one is left out.
     """
-    good = {s for s, n in toxic.items() if n / n_toxic >= odds * (clean.get(s, 0) + 0.5) / max(1, n_clean)}
+    share = n_toxic / (n_toxic + n_clean)
+
+    def evidence(n: int, other: int) -> float:
+        return n * math.log(n / (n + other) / share) + (other * math.log(other / (n + other) / (1 - share)) if other else 0)
+
+    needed = math.log(max(1, len(toxic)) / BY_CHANCE)
+    good = {
+        s for s, n in toxic.items()
+        if n / n_toxic >= odds * (clean.get(s, 0) + 0.5) / max(1, n_clean) and evidence(n, clean.get(s, 0)) >= needed
+    }
     vague = {s[:-1] for s in good if toxic[s] >= 0.9 * toxic.get(s[:-1], 0)}
     best = good - vague
     return frozenset(s for s in best if not any(s[:n] in best for n in range(STEM_LENGTHS[0], len(s))))
