@@ -27,6 +27,19 @@ def test_main_text_of_a_page(html, lines):
     assert html_text.content_lines(html) == lines
 
 
+def test_main_text_of_a_page_of_plain_divs():
+    long = [f"Paragraph {i} tells at some length what happened on the river that day, and who was there to see it." for i in range(4)]
+    menu = "<div><a href='/'>Home</a> <a href='/n'>News</a></div><div><ul><li><a href='/a'>One</a><li><a href='/b'>Two</a></ul></div>"
+    side = "<div><div>Opening hours</div><div>9 to 5</div></div>"
+    story = "<h2>The river</h2>" + "".join(f"<p>{p}</p>" for p in long[:3]) + "<p>So it was.</p>"
+    lines = ["The river", *long[:3], "So it was."]
+    assert html_text.content_lines(f"<body>{menu}<div>{story}</div>{side}</body>") == lines
+    assert html_text.content_lines(f"<body><div>{menu}<div><div>{story}</div></div></div>{side}</body>") == lines
+    assert html_text.content_lines(f"<body>{menu}{story}</body>") == lines
+    # A last part in an element of its own is as dense as the rest and stays.
+    assert html_text.content_lines(f"<body>{menu}<div>{story}</div><div><p>{long[3]}</p></div>{side}</body>") == [*lines, long[3]]
+
+
 def test_extract_text_keeps_every_page_and_column(spark):
     pages = spark.createDataFrame([(1, "<p>hi</p>", "x"), (1, "<p>hi</p>", "x"), (2, None, None)], "id long, html string, text string")
     assert sorted(r["text"] for r in html_text.extract_text(pages).collect()) == ["", "hi", "hi"]

@@ -4,7 +4,9 @@ The standard library's parser reads a page as a stream of events. Each block of
 with its text-to-tag ratio; the ratios are smoothed with a Gaussian, and lines above the threshold
 form the clusters that point at the page's content. The element that holds most of the clustered text
 is then returned as a whole, so that a short paragraph between long ones is never lost. Page
-furniture (menus, headers, footers, notices, adverts, forms, comments) is left out by its markup.
+furniture (menus, headers, footers, notices, adverts, forms, comments) is left out by its markup. Where no
+element is marked as the content, all that can hold text compete; lists of links go, and text outside the
+chosen element stays only if it is as dense as the text inside.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ BLOCKS = set(
 HIDDEN = set("head script style noscript template svg math iframe object canvas audio video title".split())
 FURNITURE = set("nav footer aside form button select textarea menu dialog".split())
 CONTENT = {"article", "main"}
+#: Elements that can hold the content of a page, or a part of the page beside it.
+CONTAINERS = set("article body center div main section table td".split())
+LISTS = CONTAINERS | set("dl ol ul".split())
 #: Words that name page furniture as the first or last part of a class or id.
 FURNITURE_NAMES = set(
     "ad ads adslot advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -66,14 +71,17 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, whether its text is left out
         self.parents, self.kinds = [0], [""]
         self.lines: list[tuple[str, int, int]] = []  # text, tags, number of the element
+        self.links: list[int] = []  # characters of each line that are links
+        self.in_link, self.linked = False, 0
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if text := SPACE.sub(" ", "".join(self.text)).strip():
             self.lines.append((text, max(1, self.tags), self.open[-1][1]))
+            self.links.append(self.linked)
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -81,6 +89,7 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in BLOCKS:
             self.end_line()
+        self.in_link = self.in_link or tag == "a"
         if tag in VOID or tag not in BLOCKS and tag not in HIDDEN and not attrs:
             return
         if ends := IMPLIED_ENDS.get(tag):
@@ -105,6 +114,7 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         self.tags += 1
+        self.in_link = self.in_link and tag != "a"
         if tag in BLOCKS:
             self.end_line()
         for at in range(len(self.open) - 1, 0, -1):
@@ -119,6 +129,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1][2]:
             self.text.append(data)
+            self.linked += self.in_link * len(SPACE.sub(" ", data).strip())
 
 
 def _smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -140,19 +151,49 @@ def content_lines(html: str | None, sigma: float = 1.0) -> list[str]:
     lengths = np.array([len(text) for text, _, _ in lines], dtype=float)
     ratios = _smooth(lengths / [tags for _, tags, _ in lines], sigma)
     chosen = ratios >= min(ratios.std(), ratios.max())
+    at = [n for _, _, n in lines]
     # Text of the clusters that each element holds, itself or further down.
-    held = np.zeros(len(parser.parents))
-    np.add.at(held, [n for _, _, n in lines], lengths * chosen)
-    for n in range(len(held) - 1, 0, -1):
-        held[parser.parents[n]] += held[n]
+    held = _held(parser.parents, at, lengths * chosen)
     root = max((n for n, kind in enumerate(parser.kinds) if kind in CONTENT and held[n]), key=lambda n: held[n], default=0)
-    if 2 * held[root] < held[0]:
-        root = 0
-    inside = np.zeros(len(held), dtype=bool)
-    inside[root] = True
-    for n in range(root + 1, len(held)):
-        inside[n] = inside[parser.parents[n]]
-    return [text for text, _, n in lines if inside[n]]
+    if 2 * held[root] >= held[0] and root:
+        inside = _within(parser.parents, {root})
+        return [text for text, _, n in lines if inside[n]]
+    kept = _unmarked_content(parser, at, lengths, lengths / [tags for _, tags, _ in lines], chosen, held)
+    return [text for (text, _, _), keep in zip(lines, kept) if keep]
+
+
+def _held(parents: list[int], at: list[int], amounts: np.ndarray) -> np.ndarray:
+    """What each element holds of the lines' amounts, itself or further down."""
+    held = np.zeros(len(parents))
+    np.add.at(held, at, amounts)
+    for n in range(len(held) - 1, 0, -1):
+        held[parents[n]] += held[n]
+    return held
+
+
+def _within(parents: list[int], roots: set[int]) -> np.ndarray:
+    inside = np.zeros(len(parents), dtype=bool)
+    for n in range(len(parents)):
+        inside[n] = n in roots or n > 0 and inside[parents[n]]
+    return inside
+
+
+def _unmarked_content(parser: _Lines, at: list[int], lengths, density, chosen, held) -> np.ndarray:
+    """Which lines are content where no element says so."""
+    parents, kinds = parser.parents, parser.kinds
+    root = max((n for n, kind in enumerate(kinds) if kind in CONTAINERS and 2 * held[n] > held[0]), default=0)
+    inside = _within(parents, {root})[at]
+    whole, links = _held(parents, at, lengths), _held(parents, at, np.array(parser.links, dtype=float))
+    around, n = {0, root}, root
+    while n:
+        n = parents[n]
+        around.add(n)
+    menus = {n for n, kind in enumerate(kinds) if kind in LISTS and n not in around and 2 * links[n] > whole[n]}
+    dense = density >= np.median(density[inside & chosen]) / 2
+    solid = _held(parents, at, lengths * dense)
+    parts = {n for n, kind in enumerate(kinds) if kind in CONTAINERS and n not in around and 2 * solid[n] > whole[n]}
+    beside = _within(parents, parts)[at] | dense | np.array([kinds[n] == "h1" for n in at])
+    return (inside | beside) & ~_within(parents, menus)[at]
 
 
 def extract_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
