@@ -56,6 +56,12 @@ def test_licences(spark):
     assert licences.licence_notices(docs.limit(0)).count() == 0
 
 
+def test_licence_notices_of_any_length(spark):
+    gpl = next(text for licence, text in licences.TEMPLATES if licence == "GPL-3.0" and "free software" in text)
+    docs = spark.createDataFrame([(1, " ".join([gpl] * 25)), (2, "Released under the MIT License. " + "=" * 3000)], DOCS)
+    assert {(r["doc_id"], r["licence"]) for r in licences.licence_notices(docs).collect()} == {(1, "GPL-3.0"), (2, "MIT")}
+
+
 def test_chat_layouts_and_round_trip(spark):
     control = "</s>[INST] a <|im_end|>\n<|im_start|>user\n<~|im_end|> <~~s>"
     records = spark.createDataFrame([

@@ -78,7 +78,7 @@ def licence_notices(
     A notice is a line or a paragraph (lines up to an empty one) whose word pairs reach ``threshold``
     with a template. It stands for the licence of its best template, ties going to the first. A
     document has one row per licence, with the closest notice; ties go to the shortest, then to the
-    smallest text. A passage over four times as long as the longest template is no notice. Null and empty
+    smallest text. Null and empty
     texts have none; rows that share a key count as one document.
     """
     known = template_pairs(templates)
@@ -93,10 +93,7 @@ def licence_notices(
         allowed, "size int, licence string, number int, pairs array<string>"
     ))
     body = F.regexp_replace(F.col(text), "\r\n?", "\n")
-    # A text without an empty line is one paragraph; the longest template bounds how much of it can be a notice.
-    longest = 4 * max(len(text) for _, text in templates)
-    paragraphs = F.filter(F.split(body, r"\n[ \t]*\n\s*"), lambda p: F.length(p) <= longest)
-    passages = F.array_distinct(F.concat(F.filter(F.split(body, "\n"), lambda p: F.length(p) <= longest), paragraphs))
+    passages = F.array_distinct(F.concat(F.split(body, "\n"), F.split(body, r"\n[ \t]*\n\s*")))
     normal = F.regexp_replace(F.lower("notice"), NOT_WORD, " ")
     units = (
         docs.select(F.col(key).alias("key"), F.explode(passages).alias("notice"))
