@@ -62,6 +62,27 @@ def test_licence_notices_of_any_length(spark):
     assert {(r["doc_id"], r["licence"]) for r in licences.licence_notices(docs).collect()} == {(1, "GPL-3.0"), (2, "MIT")}
 
 
+def test_licence_notices_inside_longer_passages(spark):
+    some = lambda n: " ".join(f"word{i}" for i in range(n))
+    conditions = (
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following "
+        "disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n"
+    )
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products "
+        "derived from\n   this software without specific prior written permission.\n\n"
+    )
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, ' + some(40)
+    docs = spark.createDataFrame([
+        (1, f"{some(30)}. Released under the MIT License. {some(30)}"),
+        (2, f"{some(30)} this work is licensed under the GNU General\nPublic License, version 2, {some(30)}"),
+        (3, f"{some(9)} this work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License {some(30)}"),
+        (4, conditions + end), (5, conditions + third + end), (6, some(500)),
+    ], DOCS)
+    found = {(r["doc_id"], r["licence"]) for r in licences.licence_notices(docs).collect()}
+    assert found == {(1, "MIT"), (2, "GPL-2.0"), (3, "CC-BY-NC-4.0"), (4, "BSD-2-Clause"), (5, "BSD-3-Clause")}
+
+
 def test_chat_layouts_and_round_trip(spark):
     control = "</s>[INST] a <|im_end|>\n<|im_start|>user\n<~|im_end|> <~~s>"
     records = spark.createDataFrame([

@@ -1,9 +1,11 @@
 """Licence notices inside documents.
 
-Each line and each paragraph of a document is normalised to lower-case words and compared with licence
-templates by the Dice coefficient of their distinct word pairs. Two sets can only reach the threshold
-if their sizes are close, so every template is looked up by the sizes that it allows and no passage is
-compared with the others. All steps are built-in Spark functions.
+Lines, paragraphs and sentences of a document are normalised to lower-case words and compared with licence
+templates by the Dice coefficient of their distinct word pairs. So are windows of a template's length within
+longer passages. A notice holds most pairs of its template, hence at least one of any third of them: only
+documents with such a key pair are looked at, and windows are laid where one stands. Two sets can only
+reach the threshold if their sizes are close, so every template is looked up by the sizes that it allows. All
+steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Licence and the wording of one of its notices or of its text.
@@ -21,7 +23,14 @@ TEMPLATES = (
                    "compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                     "following disclaimer in the documentation and/or other materials provided with the distribution. THIS "
+                     'SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -33,6 +42,11 @@ TEMPLATES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License."),
@@ -40,6 +54,8 @@ TEMPLATES = (
             'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
             "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that "
+                "creates, contributes to the creation of, or owns Covered Software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
@@ -59,15 +75,40 @@ def template_pairs(templates=TEMPLATES) -> list[tuple[str, int, list[str]]]:
     return out
 
 
+def key_pairs(templates, bound: float) -> list[tuple[str, int, int, int]]:
+    """Pairs of which every notice has one: pair, template number, place in the template and its number of words.
+
+    A notice shares at least the part ``bound`` of its template's pairs. Any pairs too many to be all missing
+    will do; the longest are the rarest in other texts.
+    """
+    out = []
+    for _, number, pairs in template_pairs(templates):
+        missing = len(pairs) - math.ceil(bound * len(pairs) - 1e-9)
+        keys = set(sorted(pairs, key=lambda p: (-len(p), p))[:missing + 1])
+        words = _words(templates[number][1])
+        out += [(f"{a} {b}", number, i, len(words)) for i, (a, b) in enumerate(zip(words, words[1:])) if f"{a} {b}" in keys]
+    return out
+
+
 def word_pairs(text: Column) -> Column:
     """Distinct pairs of neighbouring words of a normalised text; none for fewer than two words."""
+    return F.array_distinct(all_pairs(text))
+
+
+def spaced_words(text: Column) -> Column:
+    """The words of a text as they stand there, each with what follows it up to the next word."""
+    marked = F.regexp_replace(text, f"(?:{NOT_WORD})", "$0\x01")
+    marked = F.regexp_replace(marked, r"\x01([^\p{L}\p{N}\x01]*)(?=\x01)", "$1")
+    return F.filter(F.split(marked, "\x01"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
+
+
+def all_pairs(text: Column) -> Column:
     words = F.split(F.trim(text), " ")
-    pairs = F.zip_with(
+    return F.zip_with(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
         F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
         lambda a, b: F.concat(a, F.lit(" "), b),
     )
-    return F.array_distinct(pairs)
 
 
 def licence_notices(
@@ -75,9 +116,9 @@ def licence_notices(
 ) -> DataFrame:
     """The licences that each document names: ``key``, ``licence``, ``notice`` and ``dice``.
 
-    A notice is a line or a paragraph (lines up to an empty one) whose word pairs reach ``threshold``
-    with a template. It stands for the licence of its best template, ties going to the first. A
-    document has one row per licence, with the closest notice; ties go to the shortest, then to the
+    A notice is a line, a paragraph (lines up to an empty one), a sentence or a window of a template's length
+    whose word pairs reach ``threshold`` with a template. Of windows that overlap, the closest counts. It stands for the licence of its best template, ties going to the first. A
+    document has one row per licence, with the closest notice; ties go to whole passages, then to the shortest, then to the
     smallest text. Null and empty
     texts have none; rows that share a key count as one document.
     """
@@ -93,20 +134,50 @@ def licence_notices(
         allowed, "size int, licence string, number int, pairs array<string>"
     ))
     body = F.regexp_replace(F.col(text), "\r\n?", "\n")
-    passages = F.array_distinct(F.concat(F.split(body, "\n"), F.split(body, r"\n[ \t]*\n\s*")))
-    normal = F.regexp_replace(F.lower("notice"), NOT_WORD, " ")
+    normal = lambda c: F.regexp_replace(F.lower(c), NOT_WORD, " ")
+    keys = key_pairs(templates, bound)
+    names, reach = sorted({k[0] for k in keys}), max(k[3] for k in keys)
+    own = docs.select(F.col(key).alias("key"), body.alias("body")).where(F.exists(all_pairs(normal("body")), lambda p: p.isin(names)))
+    passages = F.array_distinct(F.flatten(F.array(
+        F.split("body", "\n"), F.split("body", r"\n[ \t]*\n\s*"), F.split("body", r"(?<=[.!?:;])\s+|\n[ \t]*\n\s*")
+    )))
+    # Each key pair takes along the words around it, so that the document itself isn't copied.
+    found = F.filter(F.transform(all_pairs(normal("body")), lambda p, i: F.struct(p.alias("pair"), i.alias("at"))), lambda x: x["pair"].isin(names))
+    near = F.transform("found", lambda x: F.struct(
+        x["pair"].alias("pair"), x["at"].alias("at"),
+        F.slice("words", F.greatest(x["at"] + 1 - reach, F.lit(1)), F.lit(2 * reach)).alias("words"),
+    ))
+    places = F.broadcast(docs.sparkSession.createDataFrame(keys, "pair string, number int, place int, length int"))
+    first = F.greatest(F.col("near.at") - F.col("place"), F.lit(0))
+    windows = (
+        own.select("key", F.xxhash64("body").alias("text"), found.alias("found"), spaced_words(F.col("body")).alias("words"))
+        .select("key", "text", F.explode(near).alias("near")).join(places, F.col("near.pair") == F.col("pair"))
+        .select("key", "text", first.alias("start"), (first + F.col("length")).alias("end"), F.concat_ws("", F.slice(
+            "near.words", first - F.greatest(F.col("near.at") - reach, F.lit(0)) + 1, F.col("length"))).alias("notice"))
+        .distinct()
+    )
+    none = F.lit(None)
     units = (
-        docs.select(F.col(key).alias("key"), F.explode(passages).alias("notice"))
-        .select("key", F.trim("notice", F.lit(" \t\n")).alias("notice"), word_pairs(normal).alias("own"))
+        own.select("key", none.cast("long").alias("text"), none.cast("int").alias("start"), none.cast("int").alias("end"), F.explode(passages).alias("notice"))
+        .union(windows)
+        .select("key", "text", "start", "end", F.trim("notice", F.lit(" \t\n")).alias("notice"), word_pairs(normal("notice")).alias("own"))
         .withColumn("size", F.size("own"))
     )
     shared = F.size(F.array_intersect("own", "pairs"))
     scored = units.join(by_size, "size").withColumn("dice", 2 * shared / (F.col("size") + F.size("pairs")))
-    return (
-        scored.where(F.col("dice") >= threshold)
-        .groupBy("key", "notice")
+    best = (
+        scored.where(F.col("dice") >= threshold).groupBy("key", "text", "start", "end", "notice")
         .agg(F.max_by(F.struct("licence", "dice"), F.struct("dice", -F.col("number"))).alias("best"))
-        .groupBy("key", "best.licence")
-        .agg(F.min(F.struct(-F.col("best.dice"), F.length("notice"), "notice")).alias("closest"))
+        .select("key", "text", "start", "end", "notice", "best.*")
+    )
+    around = Window.partitionBy("key", "text").orderBy("start").rangeBetween(-2 * reach, 2 * reach)
+    closer = lambda o: (o["start"] < F.col("end")) & (o["end"] > F.col("start")) & (o["dice"] > F.col("dice")) & (o["licence"] != F.col("licence"))
+    inside = (
+        best.where("start is not null").withColumn("others", F.collect_set(F.struct("start", "end", "licence", "dice")).over(around))
+        .where(~F.exists("others", closer)).drop("others")
+    )
+    return (
+        best.where("start is null").union(inside).groupBy("key", "licence")
+        .agg(F.min(F.struct(-F.col("dice"), F.col("start").isNotNull(), F.length("notice"), "notice")).alias("closest"))
         .select(F.col("key").alias(key), "licence", "closest.notice", (-F.col("closest.col1")).alias("dice"))
     )
