@@ -181,10 +181,11 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     )
     model, total, kinds = fit_pairs(cells, staging)
     pair = F.xxhash64("context", "word").alias("pair")
-    judged = model.select(
+    judged = staging.put(model.select(
         pair, (F.col("count") > 0).alias("known"), F.log10("chance").alias("score"),
         F.log10((F.col("count") + 0.5) / (total + 0.5 * (kinds + 1))).alias("base"),
-    )
+    ), "judged")
+    staging.drop("cells")
     asked = every.select("id", "text").mapInArrow(_document_pairs, "id long, context long, word long").select("id", pair)
     return asked.join(judged, "pair").groupBy("id").agg(
         F.count("*").alias("n_tokens"), F.count_if("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
