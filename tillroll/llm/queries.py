@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import contamination, embedding_duplicates, html_text, language_model, licences
-from tillroll.llm import mixing, near_duplicates, repeats, toxicity
+from tillroll.llm import mixing, near_duplicates, repeats, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +45,11 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_duplicates.duplicate_vectors(_table(spark, folder, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its first whitened components."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document repeats from earlier ones."""
     return repeats.repeats_report(_table(spark, folder, "documents"))
