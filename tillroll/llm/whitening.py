@@ -74,7 +74,7 @@ def _sums(rows: DataFrame, name: str, width: int) -> tuple[int, list[int]]:
         yield pa.RecordBatch.from_pydict({"place": np.arange(width), "n": np.full(width, count), "high": high, "low": low})
 
     found = rows.select(name).mapInArrow(parts, "place long, n long, high long, low long").groupBy("place")
-    totals = sorted(found.agg(F.sum("n"), F.sum("high"), F.sum("low")).toLocalIterator())
+    totals = sorted(found.agg(F.sum("n"), F.sum("high"), F.sum("low")).collect())
     return totals[0][1], [(high << 26) + low for _, _, high, low in totals]
 
 
@@ -94,7 +94,7 @@ def _gram(rows: DataFrame, name: str, width: int, change) -> np.ndarray:
     found = rows.select(name).mapInArrow(cells, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     side = change(np.zeros((1, width))).shape[1]
     out = np.zeros(side * side)
-    for cell, value in found.toLocalIterator():
+    for cell, value in found.collect():
         out[cell] = value
     return out.reshape(side, side)
 
