@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.llm import whitening
+from tillroll.llm import nearest_vectors, whitening
 
 VECTORS = "vec_id long, embedding array<float>, label int, x string, key string"
 
@@ -57,3 +58,43 @@ def test_deviation_beyond_64_bits_is_null(spark):
     rows = [(i, [2.0 ** 40 * i, 1.0], 1, "", "") for i in range(4)]
     found = whitening.whitened_vectors(spark.createDataFrame(rows, VECTORS)).toPandas()
     assert set(found.component) == {1} and found.deviation.isna().all()
+
+
+def nearest_expected(ids, vectors, queries, count):
+    """Query, rank, key and cosine of the nearest others, by comparing all."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = []
+    for q in queries:
+        near = units @ units[q]
+        others = sorted((-round(near[i], 12), ids[i]) for i in range(len(ids)) if ids[i] != ids[q])[:count]
+        found += [(ids[q], rank, key, -score) for rank, (score, key) in enumerate(others, 1)]
+    return found
+
+
+def test_nearest_vectors_with_copies_and_odd_rows(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((60, 5)).astype(np.float32)
+    vectors[20:40] = vectors[3]  # more copies than are asked for
+    rows = [(i, v.tolist(), 1, "clash", "clash") for i, v in enumerate(vectors)]
+    odd = [None, [], [0.0] * 5, [None] * 5, [float("nan")] * 5, [1.0]]
+    frame = spark.createDataFrame([*rows, *rows[:9], *[(100 + i, v, 1, "", "") for i, v in enumerate(odd)], (None, [1.0] * 5, 1, "", "")], VECTORS)
+    found = nearest_vectors.nearest_vectors(frame, F.col("vec_id") % 4 == 0).orderBy("query_id", "rank").collect()
+    expected = nearest_expected(range(60), vectors.astype(float), range(0, 60, 4), 5)
+    assert [tuple(r)[:3] for r in found] == [e[:3] for e in expected]
+    assert np.abs(np.array([r.score for r in found]) - [e[3] for e in expected]).max() < 1e-12
+
+
+def test_nearest_vectors_recall(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((3000, 24)).astype(np.float32)
+    vectors[:400] = vectors[0] + 0.05 * vectors[:400]  # one crowd that very many vectors list
+    frame = spark.createDataFrame([(i, v.tolist(), 1, "", "") for i, v in enumerate(vectors)], VECTORS)
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors.nearest_vectors(frame, F.col("vec_id") % 50 == 0).collect()}
+    expected = {(e[0], e[2]) for e in nearest_expected(range(3000), vectors.astype(float), range(0, 3000, 50), 5)}
+    assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
+
+
+@pytest.mark.parametrize(("vectors", "answers"), [([], 0), ([None], 0), ([[1.0, 0.0]], 0), ([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]], 2)])
+def test_few_vectors_return_all_others(spark, vectors, answers):
+    frame = spark.createDataFrame([(i, v, 1, "", "") for i, v in enumerate(vectors)], VECTORS)
+    assert nearest_vectors.nearest_vectors(frame, F.col("vec_id") == 0).count() == answers

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import contamination, embedding_duplicates, html_text, language_model, licences
-from tillroll.llm import mixing, near_duplicates, repeats, toxicity, whitening
+from tillroll.llm import mixing, near_duplicates, nearest_vectors, repeats, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,6 +50,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whitening.whitened_vectors(_table(spark, folder, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document repeats from earlier ones."""
     return repeats.repeats_report(_table(spark, folder, "documents"))
