@@ -29,6 +29,8 @@ from tillroll.llm.vectors import matrix, sound_vectors
 NEIGHBOURS, HELD = 20, 250
 #: Vectors that are compared with each other at once, and entries of all vectors that meet in one block.
 MEETING, BLOCK_ENTRIES = 64, 500_000
+#: Blocks at least, so that small tables are spread over several tasks too.
+LEAST_BLOCKS = 8
 #: The graph is done when no larger share of its links is new.
 SETTLED = 0.15
 #: A search is done when a round brings no larger share of new vectors.
@@ -166,7 +168,7 @@ def _round(nodes: DataFrame, members: DataFrame, blocks: int, neighbours: int) -
 def neighbour_graph(units: DataFrame, width: int, staging: Staging, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The near neighbours of all vectors: ``id``, ``code`` and ``near``, nearest first."""
     count = units.count()
-    blocks = max(1, ceil(count * width / BLOCK_ENTRIES))
+    blocks = max(LEAST_BLOCKS, ceil(count * width / BLOCK_ENTRIES))
     depth = max(0, ceil(log2(max(1, count) / MEETING)))
     none = F.array().cast("array<struct<far: float, id: bigint, fresh: boolean>>").alias("near")
     first = units.select("id", "code", F.pmod(F.xxhash64("id"), F.lit(2 ** 31)).alias("chance"))
@@ -229,7 +231,7 @@ def _answer(batches):
 
 def _search(graph: DataFrame, queries: DataFrame, width: int, staging: Staging, held: int) -> DataFrame:
     """The nearest vectors that each query finds in the graph: ``id`` and ``held``, nearest first."""
-    blocks = max(1, ceil(graph.count() * width / BLOCK_ENTRIES))
+    blocks = max(LEAST_BLOCKS, ceil(graph.count() * width / BLOCK_ENTRIES))
     # A vector's ways lead to those it lists and to some that list it, chosen by chance.
     listed = graph.select("id", F.explode("near.id").alias("to"))
     chance = Window.partitionBy("to").orderBy(F.xxhash64("id", "to"), "id")
