@@ -13,8 +13,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import business, hierarchy, jobs, model, quality, repair, text
-from tillroll.sources import Exports, job_folder, stage, warehouse_root, write_table
+from tillroll.plans import brand_names, business, hierarchy, jobs, model, products, quality, repair, text
+from tillroll.sources import DocumentExports, Exports, job_folder, stage, warehouse_root, write_table
 from tillroll.streaming import receipts as streaming
 
 
@@ -118,6 +118,11 @@ def receipt_model_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.receipt_model_load(spark, root, f"{output_root(spark, root)}/model")
 
 
+def document_model_load(spark: SparkSession, root: str) -> DataFrame:
+    """The model tables from a folder of document exports (``receipts.json.gz``, ``users.json``, ``brands.json``)."""
+    return jobs.document_model_load(DocumentExports(spark, root), f"{output_root(spark, root)}/model_from_documents")
+
+
 def receipt_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     return jobs.merge_latest_versions(spark, Exports(spark, root).receipts, f"{output_root(spark, root)}/receipts_current")
 
@@ -131,6 +136,13 @@ def quarantine_bad_receipt_values(spark: SparkSession, root: str) -> DataFrame:
     return write_table(found, f"{output_root(spark, root)}/receipt_value_quarantine")
 
 
+def product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One row per barcode seen on receipts, written as the products table."""
+    m = Model(spark, root)
+    lines = stage(model.current_lines(m.raw.receipts, products.LINE_ITEMS, products.LINE_HEADER), f"catalog-lines:{root}")
+    return write_table(products.product_catalog(lines, m.brands), f"{output_root(spark, root)}/products")
+
+
 # --- business -------------------------------------------------------------------------------
 
 def top_brands_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +437,10 @@ def brand_root_spend(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.brand_root_spend(m.enriched, m.raw.brand_parents)
 
 
+def brand_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return brand_names.brand_name_clusters(Model(spark, root).brands)
+
+
 def brand_from_description(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return text.brand_from_description(m.lines_with("ITEM_BARCODE", "ITEM_DESC"), m.brands)

@@ -106,6 +106,11 @@ def trim_spaces(c) -> Column:
     return F.trim(col_of(c))
 
 
+def letters_and_digits(c) -> Column:
+    """The letters and digits of a text, of any script, without what stands between them."""
+    return F.regexp_replace(col_of(c), r"[^\p{L}\p{N}]+", "")
+
+
 def null_safe_differs(a, b) -> Column:
     """True when the values differ or exactly one is null."""
     return ~col_of(a).eqNullSafe(col_of(b))

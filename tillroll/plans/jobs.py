@@ -5,36 +5,52 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.functions import spec
 from tillroll.operators.merge import read_merged, upsert_latest
 from tillroll.plans import model, quality
-from tillroll.sources import Exports, write_table
+from tillroll.sources import DocumentExports, Exports, write_table
 
 MODEL_TABLES = ("RECEIPT_LINES", "USERS", "BRANDS", "RECEIPT_SUMMARY", "RECEIPT_DETAIL")
 
 
-def receipt_model_load(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Reads the three raw exports once each, writes the five model tables under ``out_dir``
-    (replacing any previous run) and returns one row per table with its row count.
+def write_model(raw, out_dir: str) -> dict[str, DataFrame]:
+    """Writes the five model tables of ``raw`` (``Exports`` or ``DocumentExports``) under ``out_dir``, replacing
+    any previous run, and returns them by name.
 
     The summary is the distinct headers of the written lines table and the detail is built from the
     written lines and brands, so the raw receipts are parsed a single time.
     """
-    raw = Exports(spark, root)
     out = out_dir.rstrip("/")
     lines = write_table(model.receipt_lines(raw.receipts), f"{out}/receipt_lines")
     user_rows = write_table(model.users(raw.users), f"{out}/users")
     brand_rows = write_table(model.brands(raw.brands), f"{out}/brands")
     summary = write_table(lines.select(*spec.SUMMARY_COLUMNS).distinct(), f"{out}/receipt_summary")
     detail = write_table(model.receipt_detail(lines, brand_rows), f"{out}/receipt_detail")
-    tables = dict(zip(MODEL_TABLES, (lines, user_rows, brand_rows, summary, detail)))
+    return dict(zip(MODEL_TABLES, (lines, user_rows, brand_rows, summary, detail)))
+
+
+def receipt_model_load(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Reads the three raw exports once each, writes the five model tables and returns one row per
+    table with its row count."""
     counts = [
         t.agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(F.lit(name).alias("TABLE_NAME"), "ROW_COUNT")
-        for name, t in tables.items()
+        for name, t in write_model(Exports(spark, root), out_dir).items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def document_model_load(documents: DocumentExports, out_dir: str) -> DataFrame:
+    """Builds the five model tables from document exports and reports what arrived in each: its rows,
+    and its values over all columns (``VALUE_COUNT``), which shows a field that got lost on the way."""
+    counts = [
+        t.agg(
+            F.count(F.lit(1)).alias("ROW_COUNT"), reduce(Column.__add__, [F.count(f"`{c}`") for c in t.columns]).alias("VALUE_COUNT")
+        ).select(F.lit(name).alias("TABLE_NAME"), "ROW_COUNT", "VALUE_COUNT")
+        for name, t in write_model(documents, out_dir).items()
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -49,37 +49,43 @@ def typed_header(raw_prefix: str = "") -> list:
     return [C.typed(f, F.col(f"{raw_prefix}`{f.raw}`")) for f in spec.RECEIPT_HEADER]
 
 
-def receipt_lines(raw: DataFrame, keep_empty: bool = False, item_columns=None) -> DataFrame:
+def _chosen(fields, columns, always=()) -> tuple:
+    return tuple(fields) if columns is None else tuple(f for f in fields if f.column in {*columns, *always})
+
+
+def receipt_lines(raw: DataFrame, keep_empty: bool = False, item_columns=None, header_columns=None) -> DataFrame:
     """Flattens raw receipts into one typed row per item line (L).
 
     Receipts whose item list is null or empty give no rows, unless ``keep_empty``, in which case
     they give one row whose item columns and ``ITEM_POS`` are null. Repeated receipt rows give
-    repeated lines. ``item_columns`` optionally limits the item columns produced (and parsed) to
-    those a job needs; all header columns and ``ITEM_POS`` are always present.
+    repeated lines. ``item_columns`` and ``header_columns`` optionally limit the columns produced
+    (and parsed) to those a job needs; ``RECEIPT_ID`` and ``ITEM_POS`` are always present.
     """
-    fields = spec.RECEIPT_ITEM
-    if item_columns is not None:
-        wanted = set(item_columns)
-        fields = tuple(f for f in spec.RECEIPT_ITEM if f.column in wanted)
+    fields = _chosen(spec.RECEIPT_ITEM, item_columns)
+    header = _chosen(spec.RECEIPT_HEADER, header_columns, ["RECEIPT_ID"])
     explode = F.posexplode_outer if keep_empty else F.posexplode
     exploded = raw.select(
-        *[F.col(f"`{f.raw}`") for f in spec.RECEIPT_HEADER],
+        *[F.col(f"`{f.raw}`") for f in header],
         explode(item_array(raw, fields)).alias("__pos", "__item"),
     )
     return exploded.select(
-        *typed_header(),
+        *[C.typed(f, F.col(f"`{f.raw}`")) for f in header],
         *[C.typed(f, F.col("__item").getField(f.raw)) for f in fields],
         (F.col("__pos") + 1).cast("int").alias(spec.ITEM_POS),
     )
 
 
-def current_lines(raw: DataFrame, item_columns=None) -> DataFrame:
+def current_lines(raw: DataFrame, item_columns=None, header_columns=None) -> DataFrame:
     """Typed lines of each receipt's most recently modified version, every line once.
 
-    The version is picked among raw rows, before their items are exploded.
+    The version is picked among raw rows, before their items are exploded. Only the wanted fields
+    of a row go into the pick, so the item text itself is never shuffled.
     """
-    newest = raw.groupBy(F.upper("_id").alias("__id")).agg(F.max_by(F.struct(*raw.columns), "modifyDate").alias("__row"))
-    return receipt_lines(newest.select("__row.*"), item_columns=item_columns)
+    header = _chosen(spec.RECEIPT_HEADER, header_columns, ["RECEIPT_ID"])
+    items = item_array(raw, _chosen(spec.RECEIPT_ITEM, item_columns)).alias(spec.ITEM_LIST)
+    narrow = raw.select("modifyDate", F.struct(*[F.col(f"`{f.raw}`") for f in header], items).alias("__row"))
+    newest = narrow.groupBy(F.upper("__row._id").alias("__id")).agg(F.max_by("__row", "modifyDate").alias("__row"))
+    return receipt_lines(newest.select("__row.*"), item_columns=item_columns, header_columns=header_columns)
 
 
 def typed_users(raw: DataFrame) -> DataFrame:

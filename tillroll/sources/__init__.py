@@ -1,5 +1,6 @@
 """Raw export readers and model table writers."""
 
+from tillroll.sources.documents import DocumentExports, write_documents
 from tillroll.sources.exports import (
     Exports,
     import_documents,
@@ -12,6 +13,7 @@ from tillroll.sources.exports import (
 from tillroll.sources.sinks import checkpoint_root, cut_lineage, job_folder, stage, warehouse_root, write_table
 
 __all__ = [
+    "DocumentExports",
     "Exports",
     "checkpoint_root",
     "cut_lineage",
@@ -24,5 +26,6 @@ __all__ = [
     "stage",
     "table_path",
     "warehouse_root",
+    "write_documents",
     "write_table",
 ]
