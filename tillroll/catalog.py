@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import brand_names, business, hierarchy, jobs, model, products, quality, repair, text
+from tillroll.plans import brand_names, business, dependencies, hierarchy, jobs, mismatches, model, products, quality, repair, text
 from tillroll.sources import DocumentExports, Exports, job_folder, stage, warehouse_root, write_table
 from tillroll.streaming import receipts as streaming
 
@@ -279,6 +279,13 @@ def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_summary(m.summary, m.enriched)
 
 
+def totals_mismatch_causes(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    lines = model.receipt_lines(m.raw.receipts, item_columns=mismatches.LINE_ITEMS, header_columns=())
+    current = model.current_lines(m.raw.receipts, mismatches.LINE_ITEMS, header_columns=())
+    return mismatches.totals_mismatch_causes(m.summary, lines, current, m.brands)
+
+
 def receipt_lookup(spark: SparkSession, root: str, receipt_id: str | None = None) -> DataFrame:
     """Lines of one receipt; without an id, the receipt with the most raw rows is looked up."""
     raw = Exports(spark, root).receipts
@@ -342,6 +349,21 @@ def redundant_column_pairs(spark: SparkSession, root: str) -> DataFrame:
     return quality.redundant_column_pairs(m.brands, m.lines_with("ITEM_DISCNT_PRICE", "ITEM_PRICE", "PRICE_AFTER_COUPON", "ITEM_NBR_TXT", "ITEM_BARCODE"))
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that determine others: any sets in users and brands, single columns in the receipt lines."""
+    m = Model(spark, root)
+    found = dependencies.column_dependencies(m.users, "USERS").union(dependencies.column_dependencies(m.brands, "BRANDS"))
+    lines = model.current_lines(m.raw.receipts)
+    return found.union(dependencies.column_dependencies(lines, "RECEIPT_LINES", max_columns=1))
+
+
+def column_inclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Which text columns of the model hold values of which others; flags share their values by nature."""
+    m = Model(spark, root)
+    tables = {"USERS": m.users, "BRANDS": m.brands, "RECEIPT_LINES": m.lines}
+    return dependencies.column_inclusions({t: df.drop(*[c for c in df.columns if c.endswith("_IND")]) for t, df in tables.items()})
+
+
 def brand_code_similarity(spark: SparkSession, root: str) -> DataFrame:
     return quality.brand_code_similarity(Model(spark, root).brands)
 
