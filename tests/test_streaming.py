@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillroll.plans import model
+from tillroll.plans import model, purchases
 from tillroll.sources import Exports
 from tillroll.streaming import receipts as streaming
 
@@ -50,12 +50,16 @@ def test_streams_resume_without_loss_or_duplicates(spark, source, scratch):
         return streaming.track_scan_day_totals(
             spark, folder, f"{state}/current", f"{state}/days-ckpt", pattern=pattern, max_files_per_trigger=1)
 
+    def run_trips():
+        return streaming.track_shopping_trips(
+            spark, folder, f"{state}/by-user", f"{state}/trips-ckpt", pattern=pattern, max_files_per_trigger=1)
+
     _arrive(folder, "part1")
-    run_lines(), run_status(), run_days()
+    run_lines(), run_status(), run_days(), run_trips()
     _arrive(folder, "part2")
-    lines, status, days = run_lines(), run_status(), run_days()
+    lines, status, days, trips = run_lines(), run_status(), run_days(), run_trips()
     # A restart with nothing new changes nothing.
-    again = run_lines(), run_status(), run_days()
+    again = run_lines(), run_status(), run_days(), run_trips()
 
     latest = model.latest_versions(raw)
     want_lines = rows_of(model.receipt_lines(raw).collect())
@@ -71,3 +75,6 @@ def test_streams_resume_without_loss_or_duplicates(spark, source, scratch):
         assert rows_of(got.collect()) == want_status
     for got in (days, again[2]):
         assert rows_of(got.collect()) == want_days
+    want_trips = rows_of(purchases.shopping_trips(latest).collect())
+    for got in (trips, again[3]):
+        assert rows_of(got.collect()) == want_trips

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import brand_names, business, dependencies, hierarchy, jobs, mismatches, model, products, quality, repair, text
+from tillroll.plans import brand_names, business, dependencies, hierarchy, jobs, mismatches, model, products, purchases, quality, repair, text
 from tillroll.sources import DocumentExports, Exports, job_folder, stage, warehouse_root, write_table
 from tillroll.streaming import receipts as streaming
 
@@ -191,6 +191,19 @@ def brand_pairs_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return business.brand_pairs_bought_together(lines, repair.resolve_ambiguous_barcodes(m.brands))
 
 
+def brand_reach_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers of each brand over every span of months, from the stored monthly sketches."""
+    m = Model(spark, root)
+    lines = model.current_lines(m.raw.receipts, ["ITEM_BARCODE"], ["USER_ID", "SCAN_UTC_TMS"])
+    months = purchases.brand_month_buyers(lines, repair.resolve_ambiguous_barcodes(m.brands))
+    return purchases.brand_reach_by_period(write_table(months, f"{output_root(spark, root)}/brand_month_buyers"))
+
+
+def rescanned_purchases(spark: SparkSession, root: str) -> DataFrame:
+    raw = Exports(spark, root).receipts
+    return purchases.rescanned_purchases(model.current_lines(raw, purchases.PURCHASE_ITEMS, purchases.PURCHASE_HEADER))
+
+
 def points_reconciliation_by_partner(spark: SparkSession, root: str) -> DataFrame:
     columns = ["PTS_PAYER_ID", "REWARD_PROD_PARTNER_ID", "ITEM_PTS_EARN_QTY"]
     return business.points_reconciliation_by_partner(model.current_lines(Model(spark, root).raw.receipts, columns))
@@ -495,6 +508,11 @@ def scan_day_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     return streaming.track_scan_day_totals(spark, root, f"{output_root(spark, root)}/receipts_by_day", f"{state}/checkpoint")
 
 
+def shopping_trips_stream(spark: SparkSession, root: str) -> DataFrame:
+    state = job_folder(spark, "shopping_trips_stream", root)
+    return streaming.track_shopping_trips(spark, root, f"{output_root(spark, root)}/receipts_by_user", f"{state}/checkpoint")
+
+
 # --- SQL access -----------------------------------------------------------------------------
 
 VIEW_NAMES = {

@@ -10,7 +10,8 @@ job restarts where it left off:
   upserts the changed receipts into a current-status table;
 * ``track_scan_day_totals`` keeps the latest version of every receipt the same way; the totals are added
   up from that table when they are read, so a late row counts on its day however late it arrives, and a
-  job that stops at any point leaves nothing half done.
+  job that stops at any point leaves nothing half done;
+* ``track_shopping_trips`` does likewise: a late receipt can extend a trip or join two.
 
 Each job runs with an ``availableNow`` trigger (process everything present, then stop), which suits
 scheduled runs; the same plans run continuously with a processing-time trigger.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import columns as C
 from tillroll.functions import spec
 from tillroll.operators.merge import read_merged, upsert_latest
-from tillroll.plans import model
+from tillroll.plans import model, purchases
 from tillroll.sources.sinks import stage
 
 DEFAULT_PATTERN = "receipts*.parquet"
@@ -145,3 +146,19 @@ def track_scan_day_totals(
         F.count("USER_ID").alias("USER_CNT"),
         F.sum("__spent").cast("decimal(28,2)").alias("TTL_SPENT_AMT"),
     )
+
+
+def track_shopping_trips(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    pattern: str = DEFAULT_PATTERN,
+    max_files_per_trigger: int | None = None,
+    gap_minutes: int = purchases.GAP_MINUTES,
+) -> DataFrame:
+    """Each user's shopping trips, each receipt counted by its latest version."""
+    current = _keep_current(
+        spark, source_dir, table_dir, checkpoint_dir, DAY_STATE_COLUMNS, pattern, max_files_per_trigger
+    )
+    return purchases.shopping_trips(current, gap_minutes)
