@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import brand_names, business, dependencies, hierarchy, jobs, mismatches, model, products, purchases, quality, repair, text
+from tillroll.plans import brand_names, business, consistent, dependencies, hierarchy, jobs, mismatches, model, products, purchases, quality, repair, text
 from tillroll.sources import DocumentExports, Exports, job_folder, stage, warehouse_root, write_table
 from tillroll.streaming import receipts as streaming
 
@@ -123,6 +123,10 @@ def document_model_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.document_model_load(DocumentExports(spark, root), f"{output_root(spark, root)}/model_from_documents")
 
 
+def consistent_model_load(spark: SparkSession, root: str) -> DataFrame:
+    return consistent.consistent_model_load(Exports(spark, root), f"{output_root(spark, root)}/consistent_model")
+
+
 def receipt_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     return jobs.merge_latest_versions(spark, Exports(spark, root).receipts, f"{output_root(spark, root)}/receipts_current")
 
@@ -143,6 +147,13 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return write_table(products.product_catalog(lines, m.brands), f"{output_root(spark, root)}/products")
 
 
+def missing_barcode_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Barcodes found for lines without one, written as a table."""
+    m = Model(spark, root)
+    lines = stage(model.current_lines(m.raw.receipts, products.RECOVERY_ITEMS, header_columns=()), f"recovery-lines:{root}")
+    return write_table(products.missing_barcode_recovery(lines, m.brands), f"{output_root(spark, root)}/found_barcodes")
+
+
 # --- business -------------------------------------------------------------------------------
 
 def top_brands_by_month(spark: SparkSession, root: str) -> DataFrame:

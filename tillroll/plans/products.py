@@ -6,17 +6,22 @@ description, prices and, where need be, its brand from its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import columns as C
 from tillroll.operators import anti_join, broadcast_if_small
-from tillroll.plans.repair import clean_text
+from tillroll.plans.repair import WHITESPACE_RUN, clean_text
 
 #: Header and item columns of the lines that the catalog is made from.
 LINE_HEADER = ("SCAN_UTC_TMS",)
 LINE_ITEMS = ("ITEM_BARCODE", "BRAND_CD", "ITEM_DESC", "ITEM_FINAL_PRICE")
 
+#: Item columns in which a missing barcode may be found.
+RECOVERY_ITEMS = (
+    "ITEM_BARCODE", "ITEM_DESC", "ORGNL_METABRITE_BARCODE", "ORGNL_RECEIPT_ITEM_TXT", "USER_FLAGGED_BARCODE", "USER_FLAGGED_DESC",
+)
+
 NO_DESCRIPTION = "ITEM NOT FOUND"
 
 
@@ -76,3 +81,43 @@ def product_catalog(lines: DataFrame, brand_rows: DataFrame) -> DataFrame:
         .select("ITEM_BARCODE", "ITEM_DESC", "BRAND_ID", "BRAND_NM", "CATEGORY_NM", "BRAND_SRC", "MIN_PRICE", "MAX_PRICE",
                 "LINE_CNT", "RECEIPT_CNT", "FIRST_SCAN_TMS", "LAST_SCAN_TMS")
     )
+
+
+def _text(column: str) -> Column:
+    """A text for comparison: no white space around it, single spaces inside; null if it tells nothing."""
+    plain = F.trim(F.regexp_replace(column, WHITESPACE_RUN, " "))
+    return F.when(~plain.isin("", NO_DESCRIPTION), plain)
+
+
+def _barcode_of_text(lines: DataFrame, column: str, text: str, barcode: str) -> DataFrame:
+    """The barcode of each text that stands with one barcode only."""
+    known = lines.where("ITEM_BARCODE is not null").select(_text(column).alias(text), "ITEM_BARCODE").where(F.col(text).isNotNull())
+    found = known.groupBy(text).agg(F.min("ITEM_BARCODE").alias(barcode), F.max("ITEM_BARCODE").alias("other"))
+    return found.where(F.col(barcode) == F.col("other")).select(text, barcode)
+
+
+def missing_barcode_recovery(lines: DataFrame, brand_rows: DataFrame) -> DataFrame:
+    """A barcode for each line that came without one, from the first source that has it (``FOUND_BY``).
+
+    ``ORIGINAL`` is the barcode that the line had at first. ``USER_TEXT`` and ``RECEIPT_TEXT`` are taken from lines that
+    are described as the user says, or that have the same text on the receipt, if all of those agree.
+    ``USER_BARCODE`` is what the user typed, the least reliable. ``lines`` hold every line once and are read three
+    times, so give a stored table.
+    """
+    code = lambda name: F.nullif(C.trim_spaces(name), F.lit(""))
+    lines = lines.withColumn("ITEM_BARCODE", code("ITEM_BARCODE"))
+    missing = lines.where("ITEM_BARCODE is null").select(
+        "RECEIPT_ID", "ITEM_POS", _text("USER_FLAGGED_DESC").alias("said"), _text("ORGNL_RECEIPT_ITEM_TXT").alias("printed"),
+        code("ORGNL_METABRITE_BARCODE").alias("ORIGINAL"), code("USER_FLAGGED_BARCODE").alias("USER_BARCODE"),
+    )
+    with_texts = missing.join(_barcode_of_text(lines, "ITEM_DESC", "said", "USER_TEXT"), "said", "left").join(
+        _barcode_of_text(lines, "ORGNL_RECEIPT_ITEM_TXT", "printed", "RECEIPT_TEXT"), "printed", "left"
+    )
+    sources = ("ORIGINAL", "USER_TEXT", "RECEIPT_TEXT", "USER_BARCODE")
+    found = with_texts.select(
+        "RECEIPT_ID", "ITEM_POS", F.coalesce(*sources).alias("FOUND_BARCODE"),
+        F.coalesce(*[F.when(F.col(s).isNotNull(), s) for s in sources]).alias("FOUND_BY"),
+    )
+    names = brand_rows.groupBy(C.trim_spaces("ITEM_BARCODE").alias("FOUND_BARCODE")).agg(F.min(F.struct("BRAND_ID", "BRAND_NM")).alias("b"))
+    named = names.where("FOUND_BARCODE is not null").select("FOUND_BARCODE", "b.BRAND_NM")
+    return found.join(broadcast_if_small(named), "FOUND_BARCODE", "left").select("RECEIPT_ID", "ITEM_POS", "FOUND_BARCODE", "FOUND_BY", "BRAND_NM")
