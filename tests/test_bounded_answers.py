@@ -68,7 +68,12 @@ def test_brand_classifier_held_out_accuracy(spark, root, scratch):
     from pyspark.ml import PipelineModel
 
     assert PipelineModel.load(f"{scratch}/brand-model") is not None
-    assert spark.read.parquet(f"{scratch}/brand-model_metrics").first().HELD_OUT_ACCURACY == result.held_out_accuracy
+    metrics = spark.read.parquet(f"{scratch}/brand-model_metrics").first()
+    assert metrics.HELD_OUT_ACCURACY == result.held_out_accuracy
+    fold = F.pmod(F.xxhash64("ITEM_DESC"), F.lit(5))
+    examples = text.training_examples(m.lines, m.brands)
+    unknown = examples.where(fold == 0).join(examples.where(fold != 0).select("BRAND_NM"), "BRAND_NM", "left_anti")
+    assert metrics.UNKNOWN_BRAND_EXAMPLES == unknown.count()
 
 
 def _words(s):

@@ -79,3 +79,13 @@ def test_family_rollup_has_a_total_without_any_known_brand(spark, data_dir):
     detail = model.receipt_detail(model.receipt_lines(detail.receipts), model.brands(detail.brands)).limit(0)
     parents = spark.createDataFrame([], "brand_name string, parent_name string")
     assert [r["LEVEL"] for r in brand_family_rollup(detail, parents).collect()] == ["ALL"]
+
+
+def test_places_follow_files_and_rows(spark, scratch):
+    from tillroll.sources import in_table_order
+
+    path = f"{scratch}/in-order"
+    for part, values in (("b", range(6, 10)), ("a", range(6))):
+        spark.createDataFrame([(i,) for i in values], "n int").coalesce(1).write.parquet(f"{path}/{part}")
+    rows = in_table_order(spark.read.parquet(f"{path}/a", f"{path}/b"), "place").orderBy("place").collect()
+    assert [(r.n, round(r.place, 6)) for r in rows] == [(i, i / 10) for i in range(10)]

@@ -78,3 +78,11 @@ def test_streams_resume_without_loss_or_duplicates(spark, source, scratch):
     want_trips = rows_of(purchases.shopping_trips(latest).collect())
     for got in (trips, again[3]):
         assert rows_of(got.collect()) == want_trips
+
+
+def test_a_table_without_its_progress_takes_no_more_files(spark, source, scratch):
+    folder, _ = source
+    state = f"{scratch}/lost-progress"
+    streaming.ingest_receipt_lines(spark, f"{folder}/part2", f"{state}/lines", f"{state}/progress", pattern="*.parquet")
+    with pytest.raises(ValueError, match="progress"):
+        streaming.ingest_receipt_lines(spark, f"{folder}/part2", f"{state}/lines", f"{state}/new-progress", pattern="*.parquet")

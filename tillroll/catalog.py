@@ -503,9 +503,12 @@ def brand_classifier_from_description(spark: SparkSession, root: str) -> DataFra
 # --- streaming ------------------------------------------------------------------------------
 
 def receipt_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the receipt files of ``root`` into the lines table; re-running resumes."""
-    state = job_folder(spark, "receipt_stream_ingest-v2", root)
-    return streaming.ingest_receipt_lines(spark, root, f"{output_root(spark, root)}/receipt_lines_stream", f"{state}/checkpoint")
+    """Streams the receipt files of ``root`` into the lines table; re-running resumes.
+
+    The progress is kept beside the table, so that neither is ever there without the other.
+    """
+    folder = f"{output_root(spark, root)}/receipt_stream"
+    return streaming.ingest_receipt_lines(spark, root, f"{folder}/lines", f"{folder}/progress")
 
 
 def receipt_status_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.functions import columns as C
 from tillroll.functions import spec
 from tillroll.operators.merge import read_merged, upsert_latest
 from tillroll.plans import model, quality
-from tillroll.sources import DocumentExports, Exports, write_table
+from tillroll.sources import DocumentExports, Exports, in_table_order, write_table
 
 MODEL_TABLES = ("RECEIPT_LINES", "USERS", "BRANDS", "RECEIPT_SUMMARY", "RECEIPT_DETAIL")
 
@@ -79,15 +79,12 @@ def read_current_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def receipt_lines_merge(spark: SparkSession, raw_receipts: DataFrame, table_path: str, batches: int = 4) -> DataFrame:
-    """Feeds the raw receipts to the merge in ``batches`` batches and returns the current lines.
-
-    Rows are dealt to batches by a hash of their content, so copies travel together while versions
-    of one receipt may arrive in any order; the result does not depend on the split.
-    """
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in raw_receipts.columns])
-    tagged = raw_receipts.withColumn("__batch", F.pmod(content, F.lit(batches)))
+    """Feeds the receipts of a stored export to the merge in ``batches`` batches, in table order, and
+    returns the current lines. The result does not depend on the split."""
+    placed = in_table_order(raw_receipts, "__place")
     for b in range(batches):
-        merge_receipt_lines(spark, tagged.where(F.col("__batch") == b).drop("__batch"), table_path)
+        batch = placed.where(F.floor(F.col("__place") * batches) == b).drop("__place")
+        merge_receipt_lines(spark, batch, table_path)
     return read_current_lines(spark, table_path)
 
 

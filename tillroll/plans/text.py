@@ -128,8 +128,8 @@ def train_brand_classifier(
     Words and word pairs of the description are hashed into a sparse vector, weighted by inverse
     document frequency, and a multinomial naive Bayes model is fitted with Spark ML (a distributed
     aggregation of term weights per class; the model holds one row per brand). A fifth of the
-    training descriptions, chosen by a hash of the text, is held out to measure top-1 accuracy;
-    the final model is then fitted on all examples and saved to ``model_path`` as a pipeline that
+    training descriptions, chosen by a hash of the text, is held out to measure top-1 accuracy
+    among brands that the other four fifths have; the final model is then fitted on all examples and saved to ``model_path`` as a pipeline that
     maps a description to ``PRED_BRAND_NM``.
     """
     from pyspark.ml import Pipeline, PipelineModel
@@ -149,11 +149,15 @@ def train_brand_classifier(
     test = examples.where(fold == held_out_fifth)
 
     # Class indices must be those of the training fold: naive Bayes numbers classes by the labels
-    # it saw. A held-out brand never seen in training gets an extra index and counts as a miss.
+    # it saw. A held-out brand never seen in training gets an extra index: it can't be named, and
+    # is counted apart instead of as a miss.
     fold_indexer = StringIndexer(inputCol="BRAND_NM", outputCol="label", handleInvalid="keep").fit(train)
     fold_model = Pipeline(stages=_feature_stages(num_features)).fit(fold_indexer.transform(train))
     scored = fold_model.transform(fold_indexer.transform(test))
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()["acc"]
+    known = F.col("label") < len(fold_indexer.labels)
+    acc, unknown = scored.agg(
+        F.avg(F.when(known, (F.col("prediction") == F.col("label")).cast("double"))), F.count_if(~known)
+    ).first()
     accuracy = float(acc) if acc is not None else 0.0
 
     indexer = StringIndexer(inputCol="BRAND_NM", outputCol="label").fit(examples)
@@ -168,10 +172,11 @@ def train_brand_classifier(
             F.lit(accuracy).alias("HELD_OUT_ACCURACY"),
             F.count_if(fold != held_out_fifth).alias("TRAIN_EXAMPLES"),
             F.count_if(fold == held_out_fifth).alias("HELD_OUT_EXAMPLES"),
+            F.lit(unknown).alias("UNKNOWN_BRAND_EXAMPLES"),
             F.count_distinct("BRAND_NM").alias("BRANDS"),
         )
         metrics.write.mode("overwrite").parquet(f"{model_path.rstrip('/')}_metrics")
-    log.info("brand classifier held-out top-1 accuracy: %.4f", accuracy)
+    log.info("brand classifier held-out top-1 accuracy: %.4f, without %d descriptions of unknown brands", accuracy, unknown)
 
     targets = unmatched_lines(pairs, brand_rows).select("ITEM_DESC").distinct()
     out = serving.transform(targets).select(

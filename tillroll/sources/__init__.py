@@ -4,6 +4,7 @@ from tillroll.sources.documents import DocumentExports, write_documents
 from tillroll.sources.exports import (
     Exports,
     import_documents,
+    in_table_order,
     read_brand_documents,
     read_receipt_documents,
     read_table,
@@ -18,6 +19,7 @@ __all__ = [
     "checkpoint_root",
     "cut_lineage",
     "import_documents",
+    "in_table_order",
     "job_folder",
     "read_brand_documents",
     "read_receipt_documents",

@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,19 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def in_table_order(rows: DataFrame, place: str) -> DataFrame:
+    """Adds to a table read from Parquet files how far through it a row stands: ``place``, from 0 to below 1.
+
+    Rows go by file name and by their number in the file. Only the row counts of the files are added up in order.
+    """
+    placed = rows.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = placed.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"), F.sum("__rows").over(Window.partitionBy()).alias("__all"))
+    at = (F.col("__before") + F.col("__row")) / F.col("__all")
+    return placed.join(files, "__file").select(*rows.columns, at.alias(place))
+
+
 @dataclass
 class Exports:
     """The four raw exports under one folder, read lazily with declared schemas."""

@@ -21,18 +21,22 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a table. Only a missing or empty folder counts as none.
-
-    Any other trouble with the storage is raised: taking it for a new table would replace the stored one.
-    """
+def _file_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies in a folder; nothing if it is missing. Any other trouble with the storage is raised."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return False
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def folder_has_files(spark: SparkSession, path: str) -> bool:
+    return bool(_file_names(spark, path))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table. Only a missing or empty folder counts as none: taking storage
+    trouble for a new table would replace the stored one."""
     # A write that was stopped leaves only hidden files behind; a partition's folder is never hidden.
-    names = [f.getPath().getName() for f in files.listStatus(folder)]
-    return any("=" in name or not name.startswith(("_", ".")) for name in names)
+    return any("=" in name or not name.startswith(("_", ".")) for name in _file_names(spark, path))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -26,7 +26,7 @@ from tillroll.functions import columns as C
 from tillroll.functions import spec
 from tillroll.operators.merge import read_merged, upsert_latest
 from tillroll.plans import model, purchases
-from tillroll.sources.sinks import stage
+from tillroll.sources.sinks import folder_has_files, stage
 
 DEFAULT_PATTERN = "receipts*.parquet"
 STATUS_COLUMNS = ("RECEIPT_ID", "RECEIPT_STATUS", "MODIFY_UTC_TMS", "FINISH_UTC_TMS", "SCAN_UTC_TMS")
@@ -60,7 +60,13 @@ def ingest_receipt_lines(
     pattern: str = DEFAULT_PATTERN,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Appends the typed lines of every new receipt file to the lines table at ``sink_dir``."""
+    """Appends the typed lines of every new receipt file to the lines table at ``sink_dir``.
+
+    Raises an error if the table has a commit log but its progress is gone: a new run would count its batches
+    from zero again, and the table would take their files for ones it has.
+    """
+    if folder_has_files(spark, f"{sink_dir}/_spark_metadata") and not folder_has_files(spark, f"{checkpoint_dir}/offsets"):
+        raise ValueError(f"the progress of {sink_dir} is missing in {checkpoint_dir}: restore it, or start a new table")
     lines = model.receipt_lines(receipt_file_stream(spark, source_dir, pattern, max_files_per_trigger))
     query = (
         lines.writeStream.format("parquet")
