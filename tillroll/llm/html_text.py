@@ -38,6 +38,8 @@ FURNITURE_NAMES = set(
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Readers' comments can be longer than the text; no other furniture is.
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 FURNITURE_ROLES = set("alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 NOT_NAMES = {"has", "no", "with", "without"}
 #: A start tag that closes these open elements where their end tags were left out.
@@ -46,21 +48,24 @@ SPACE = re.compile(r"\s+")
 
 
 def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_content: bool) -> bool:
+    """Whether an element is page furniture by its tag, its role, or because it is hidden."""
     if tag in FURNITURE or tag == "header" and not in_content:
         return True
     if tag in CONTENT and not in_content or tag in ("html", "body"):
         return False
-    for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name == "role" and (value or "").lower() in FURNITURE_ROLES:
-            return True
-        if name in ("class", "id"):
-            for word in (value or "").lower().split():
-                parts = re.split(r"[-_]+", word)
-                if parts[0] not in NOT_NAMES and (parts[0] in FURNITURE_NAMES or parts[-1] in FURNITURE_NAMES):
-                    return True
-    return False
+    return any(
+        name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and (value or "").lower() in FURNITURE_ROLES
+        for name, value in attrs
+    )
+
+
+def _furniture_names(tag: str, attrs: list[tuple[str, str | None]], in_content: bool) -> set[str]:
+    """The words in an element's classes and id that name page furniture."""
+    if tag in CONTENT and not in_content or tag in ("html", "body"):
+        return set()
+    words = " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower().split()
+    parts = [re.split(r"[-_]+", word) for word in words]
+    return {end for part in parts if part[0] not in NOT_NAMES for end in (part[0], part[-1]) if end in FURNITURE_NAMES}
 
 
 class _Lines(HTMLParser):
@@ -73,6 +78,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []  # text, tags, number of the element
         self.links: list[int] = []  # characters of each line that are links
         self.in_link, self.linked = False, 0
+        self.named: list[int] = []  # elements that are furniture by name alone
         self.text: list[str] = []
         self.tags = 0
 
@@ -90,17 +96,21 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.in_link = self.in_link or tag == "a"
-        if tag in VOID or tag not in BLOCKS and tag not in HIDDEN and not attrs:
+        judged = tag in BLOCKS or tag in HIDDEN or tag in FURNITURE
+        if tag in VOID or not judged and not attrs:
             return
         if ends := IMPLIED_ENDS.get(tag):
             if self.open[-1][0] in ends:
                 self.open.pop()
-        if tag == "p" or tag not in BLOCKS and tag not in HIDDEN and not _is_furniture(tag, attrs, True):
-            return
         in_content = any(self.kinds[n] in CONTENT for _, n, _ in self.open)
-        left_out = self.open[-1][2] or tag in HIDDEN or _is_furniture(tag, attrs, in_content)
-        if left_out and not self.open[-1][2]:
-            self.end_line()
+        names = _furniture_names(tag, attrs, in_content)
+        if tag == "p" or not judged and not names and not _is_furniture(tag, attrs, True):
+            return
+        # A block that is named like furniture may be what holds the page; that shows when all is read.
+        doubtful = tag in BLOCKS and names and not names & COMMENT_NAMES
+        left_out = self.open[-1][2] or tag in HIDDEN or _is_furniture(tag, attrs, in_content) or bool(names) and not doubtful
+        if doubtful and not left_out:
+            self.named.append(len(self.kinds))
         self.parents.append(self.open[-1][1])
         self.kinds.append(tag)
         self.open.append((tag, len(self.kinds) - 1, left_out))
@@ -119,8 +129,6 @@ class _Lines(HTMLParser):
             self.end_line()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                if self.open[at][2]:
-                    self.text = []
                 del self.open[at:]
                 break
             if self.open[at][0] in CONTENT and tag not in ("body", "html", *CONTENT):
@@ -145,7 +153,7 @@ def content_lines(html: str | None, sigma: float = 1.0) -> list[str]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_named_furniture(parser)
     if not lines:
         return []
     lengths = np.array([len(text) for text, _, _ in lines], dtype=float)
@@ -162,7 +170,23 @@ def content_lines(html: str | None, sigma: float = 1.0) -> list[str]:
     return [text for (text, _, _), keep in zip(lines, kept) if keep]
 
 
-def _held(parents: list[int], at: list[int], amounts: np.ndarray) -> np.ndarray:
+def _without_named_furniture(parser: _Lines) -> list[tuple[str, int, int]]:
+    """The lines outside elements that are furniture by name.
+
+    A name like ``page-with-sidebar`` can stand for the whole page: an element is none of the furniture if it holds all
+    articles of the page, or, on a page without any, most of its text.
+    """
+    at = [n for _, _, n in parser.lines]
+    articles = _held(parser.parents, [n for n, kind in enumerate(parser.kinds) if kind in CONTENT], 1.0)
+    whole = _held(parser.parents, at, np.array([len(text) for text, _, _ in parser.lines], dtype=float))
+    frames = {n for n in parser.named if (articles[n] == articles[0] if articles[0] else 2 * whole[n] > whole[0])}
+    inside = _within(parser.parents, set(parser.named) - frames)
+    parser.links = [linked for linked, n in zip(parser.links, at) if not inside[n]]
+    parser.lines = [line for line in parser.lines if not inside[line[2]]]
+    return parser.lines
+
+
+def _held(parents: list[int], at: list[int], amounts: np.ndarray | float) -> np.ndarray:
     """What each element holds of the lines' amounts, itself or further down."""
     held = np.zeros(len(parents))
     np.add.at(held, at, amounts)

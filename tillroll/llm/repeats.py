@@ -315,9 +315,11 @@ def _rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without what they repeat from earlier ones; a document that repeats everything goes.
 
-    A column ``n_chars`` is brought up to date. All else stays as it came.
+    A column ``n_chars`` is brought up to date. All else stays as it came. Rows of one key hold one text; they
+    are one document, and each of them stays if it does.
     """
     found = find_repeats(docs, key, text).where("size(starts) > 0").select(F.col(key).alias("__key"), "starts", "ends")
+    found = found.dropDuplicates(["__key"])
     joined = docs.withColumnsRenamed({"starts": "__starts", "ends": "__ends"}).join(found, F.col(key) == F.col("__key"), "left")
     rest = joined.withColumn(text, _rest(text, "starts", "ends")).where(F.col("starts").isNull() | (F.trim(text) != ""))
     if "n_chars" in docs.columns:

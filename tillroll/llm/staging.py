@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.sinks import checkpoint_root
 
 
+#: Bytes of a row group of staged tables.
+ROW_GROUP = 32 << 20
+
+
 class Staging:
     """Parquet tables of one operator run, under a folder of its own.
 
@@ -26,7 +30,8 @@ class Staging:
         if name in self._written:
             raise ValueError(f"{name} is staged already")
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        # A writer holds a whole row group in memory; with long texts the usual size is a large part of an executor.
+        df.write.option("compression", "zstd").option("parquet.block.size", str(ROW_GROUP)).parquet(path)
         self._written[name] = path
         # Executors keep the shuffle files of a finished step until the driver collects its garbage.
         gc.collect()

@@ -120,7 +120,7 @@ class ClauseCounter:
         self.known: dict[str, str] = {}
 
     def symbol(self, token: str) -> str:
-        if len(self.known) > 500_000:  # a cache: what it forgets is looked up again
+        if len(self.known) > 100_000:  # a cache: what it forgets is looked up again
             self.known = {}
         found = self.words.get(token) or (
             "end" if not token.isalpha() else
@@ -299,6 +299,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
-    """The documents that score below ``most``, as they came."""
+    """The documents that score below ``most``, as they came, whatever other columns they have."""
     model = fit_toxicity(docs, labels.where(training_fold()))
-    return score_toxicity(docs, model).where(F.col("score") < most).select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return score_toxicity(rows, model).where(F.col("score") < most).select("document.*")
