@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,6 +108,10 @@ def grammar() -> dict[tuple[int, str], tuple[int, str]]:
     return compose(cascade, alphabet)
 
 
+#: Stems that a worker holds before it hands their counts over; Spark adds them up and can spill them.
+HELD_STEMS = 50_000
+
+
 class ClauseCounter:
     """Counts matched clauses of a text with the composed grammar and a lexicon of stems."""
 
@@ -174,20 +177,25 @@ def _count_stems(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, in
     shared = rows.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
-        contexts: dict[str, int] = {}
+        held: dict[str, tuple[int, int]] = {}  # documents and contexts of each stem
+
+        def handed_over() -> pa.RecordBatch:
+            numbers = list(zip(*held.values())) or [(), ()]
+            batch = pa.RecordBatch.from_pydict({
+                "stem": pa.array(held, pa.string()), "n": pa.array(numbers[0], pa.int64()), "contexts": pa.array(numbers[1], pa.int64()),
+            })
+            held.clear()
+            return batch
+
         for batch in batches:
             for text in batch["text"].to_pylist():
                 found = stem_contexts(text)
-                if shared.value is not None:
-                    found = {stem: found[stem] for stem in shared.value.intersection(found)}
-                total.update(found.keys())
-                for stem, bits in found.items():
-                    contexts[stem] = contexts.get(stem, 0) | bits
-        yield pa.RecordBatch.from_pydict({
-            "stem": pa.array(total, pa.string()), "n": pa.array(total.values(), pa.int64()),
-            "contexts": pa.array([contexts[stem] for stem in total], pa.int64()),
-        })
+                for stem in found if shared.value is None else shared.value.intersection(found):
+                    n, bits = held.get(stem, (0, 0))
+                    held[stem] = n + 1, bits | found[stem]
+                if len(held) > HELD_STEMS:
+                    yield handed_over()
+        yield handed_over()
 
     counted = (
         rows.select("text").mapInArrow(count, "stem string, n long, contexts long")
