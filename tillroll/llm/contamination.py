@@ -181,5 +181,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, one_in: int = 20
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
     """The documents that aren't contaminated, as they came, whatever other columns they have."""
-    rows = docs.select("text", F.struct("*").alias("document"))
-    return find_benchmark(rows, benchmark).where(~_contaminated(one_in)).select("document.*")
+    found = find_benchmark(docs.withColumnRenamed("found", "__found_as_given"), benchmark)
+    return found.where(~_contaminated(one_in)).drop("found").withColumnRenamed("__found_as_given", "found")

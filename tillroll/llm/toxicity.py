@@ -196,6 +196,7 @@ def _count_stems(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, in
                 if len(held) > HELD_STEMS:
                     yield handed_over()
         yield handed_over()
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     counted = (
         rows.select("text").mapInArrow(count, "stem string, n long, contexts long")
@@ -279,6 +280,7 @@ def count_clauses(docs: DataFrame, stems: frozenset[str]) -> DataFrame:
         counter = ClauseCounter(stems)
         for batch in batches:
             yield pd.Series([counter.count(text) for text in batch], dtype=object)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.withColumn("clauses", clauses(F.col("text")))
 
@@ -309,5 +311,6 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
     """The documents that score below ``most``, as they came, whatever other columns they have."""
     model = fit_toxicity(docs, labels.where(training_fold()))
-    rows = docs.select("text", F.struct("*").alias("document"))
-    return score_toxicity(rows, model).where(F.col("score") < most).select("document.*")
+    aside = {name: f"__{name}_as_given" for name in ("score", "clauses")}
+    kept = score_toxicity(docs.withColumnsRenamed(aside), model).where(F.col("score") < most).drop(*aside)
+    return kept.withColumnsRenamed({given: name for name, given in aside.items()})
