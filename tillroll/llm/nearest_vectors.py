@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.staging import Staging
-from tillroll.llm.vectors import matrix, sound_vectors
+from tillroll.llm.vectors import sound_vectors
 
 #: Neighbours kept for each vector, and vectors that a query holds while it searches.
 NEIGHBOURS, HELD = 20, 250
