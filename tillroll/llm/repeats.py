@@ -14,10 +14,10 @@ spread over all tasks by their own hashes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from tillroll.llm.hashing import mix
 from tillroll.llm.staging import Staging
 
 LENGTH, GRAM = 50, 20
-#: Bytes of a document handled at a time, and bytes of pieces in one index.
-SLICE_BYTES = 1 << 20
+#: Bytes of text hashed at a time, and bytes of pieces in one index.
+SLICE_BYTES = 1 << 18
 INDEX_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
@@ -55,41 +55,82 @@ def anchors(sums: np.ndarray) -> np.ndarray:
     return np.minimum(hashes[:len(hashes) - (width - reach)], hashes[width - reach:])
 
 
-def pieces(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, start, end and hash of every piece: the strings in a row that share an anchor, together."""
-    for at in range(0, len(text) - LENGTH + 1, SLICE_BYTES):
-        sums = prefix_sums(np.frombuffer(text[at:at + SLICE_BYTES + LENGTH - 1], np.uint8))
+class Pieces(NamedTuple):
+    """Pieces of some texts: the number of the text, the place in it, and the place in ``data``."""
+
+    data: bytes
+    text: np.ndarray
+    start: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    anchor: np.ndarray
+    hash: np.ndarray
+
+
+def slices(texts: Iterable[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Number, place and bytes of parts of the texts, gathered up to SLICE_BYTES; every string of LENGTH bytes is in one."""
+    out, size = [], 0
+    for number, text in enumerate(texts):
+        for at in range(0, len(text) - LENGTH + 1, SLICE_BYTES):
+            part = text[at:at + SLICE_BYTES + LENGTH - 1]
+            if size + len(part) >= SLICE_BYTES + LENGTH:
+                yield out
+                out, size = [], 0
+            out.append((number, at, part))
+            size += len(part)
+    if out:
+        yield out
+
+
+def pieces(texts: Iterable[bytes]) -> Iterator[Pieces]:
+    """The strings in a row that share an anchor, together. Many short texts are hashed at once."""
+    for parts in filter(None, slices(texts)):
+        numbers, places = (np.array([part[i] for part in parts]) for i in (0, 1))
+        sizes = np.array([len(part) for _, _, part in parts])
+        data = b"".join(part for _, _, part in parts)
+        sums = prefix_sums(np.frombuffer(data, np.uint8))
         found = anchors(sums).view(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-        starts = np.union1d(starts, np.arange(0, len(found), 8 * LENGTH))  # text that repeats one string
-        ends = np.append(starts[1:], len(found)) + LENGTH - 1
-        yield found[starts], starts + at, ends + at, part_hashes(sums, starts, ends).view(np.int64)
+        first = np.cumsum(sizes) - sizes
+        own = np.repeat(np.arange(len(parts)), sizes)[:len(found)]
+        at = np.arange(len(found)) - first[own]
+        beyond = at - (sizes - LENGTH)[own]  # above 0 where a string reaches into the next text
+        begins = np.concatenate(([True], found[1:] != found[:-1])) | (at % (8 * LENGTH) == 0)  # also in text that repeats one string
+        edges = np.flatnonzero((begins & (beyond <= 0)) | (beyond == 1))
+        ends, inside = np.append(edges[1:], len(found)) + LENGTH - 1, beyond[edges] <= 0
+        low, high = edges[inside], ends[inside]
+        yield Pieces(data, numbers[own[low]], places[own[low]] + at[low], low, high, found[low], part_hashes(sums, low, high).view(np.int64))
+
+
+def _encoded(texts: pa.Array) -> Iterator[bytes]:
+    return (text.as_py().encode() for text in texts)
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for id_, content, text in zip(*(batch[c].to_pylist() for c in ("id", "content", "text"))):
-            for found, *_ in pieces((text or "").encode()):
-                own = np.unique(found)
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": own, "content": np.full(len(own), content), "id": np.full(len(own), id_)
-                })
+        for found in pieces(_encoded(batch["text"])):
+            order = np.lexsort((found.anchor, found.text))
+            anchor, text = found.anchor[order], found.text[order]
+            new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
+            text = pa.array(text[new])
+            yield pa.RecordBatch.from_pydict({"anchor": anchor[new], "content": batch["content"].take(text), "id": batch["id"].take(text)})
 
 
 def _piece_rows(with_text: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for id_, text, shared in zip(*(batch[c].to_pylist() for c in ("id", "text", "anchors"))):
-                data, shared = text.encode(), np.array(shared, np.int64)
-                for found in pieces(data):
-                    chosen = np.isin(found[0], shared)
-                    found, starts, ends, piece = (column[chosen] for column in found)
-                    out = {"anchor": found, "piece": piece, "id": np.full(len(found), id_)}
-                    if with_text:
-                        out["bytes"] = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-                    else:
-                        out |= {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-                    yield pa.RecordBatch.from_pydict(out)
+            for found in pieces(_encoded(batch["text"])):
+                # An anchor that one text shares is shared by all that hold it.
+                first, last = found.text[0], found.text[-1]
+                shared = batch["anchors"].slice(first, last - first + 1).flatten().to_numpy()
+                chosen = np.flatnonzero(np.isin(found.anchor, shared))
+                low, high = found.low[chosen], found.high[chosen]
+                out = {"anchor": found.anchor[chosen], "piece": found.hash[chosen], "id": batch["id"].take(pa.array(found.text[chosen]))}
+                if with_text:
+                    out["bytes"] = pa.array([found.data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())
+                else:
+                    start = found.start[chosen]
+                    out |= {"start": start.astype(np.int32), "end": (start + high - low).astype(np.int32)}
+                yield pa.RecordBatch.from_pydict(out)
     return rows
 
 
@@ -203,15 +244,15 @@ def cut(text: bytes, starts, ends) -> bytes:
 def _apply_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for id_, text, spans in zip(*(batch[c].to_pylist() for c in ("id", "text", "spans"))):
+        for id_, text, spans in zip(batch["id"].to_pylist(), _encoded(batch["text"]), batch["spans"]):
             merged: list[list[int]] = []
-            for a, b in sorted((s["start"], s["end"]) for s in spans):
+            for a, b in sorted((s["start"], s["end"]) for s in spans.as_py()):
                 if merged and a <= merged[-1][1]:
                     merged[-1][1] = max(b, merged[-1][1])
                 else:
                     merged.append([a, b])
             starts, ends = [a for a, _ in merged], [b for _, b in merged]
-            out.append((id_, starts, ends, hashlib.sha256(cut(text.encode(), starts, ends)).hexdigest()))
+            out.append((id_, starts, ends, hashlib.sha256(cut(text, starts, ends)).hexdigest()))
         columns = list(zip(*out)) or [()] * 4
         kinds = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string())
         yield pa.RecordBatch.from_pydict(dict(zip(("id", "starts", "ends", "kept_sha256"), map(pa.array, columns, kinds))))
@@ -304,12 +345,12 @@ def readable_rest(text: str, starts, ends) -> str:
     return cut(data, low, high).decode()
 
 
-@F.pandas_udf(T.StringType())
-def _rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    return pd.Series([
-        text if text is None or a is None or not len(a) else readable_rest(text, a, b)
+@F.arrow_udf(T.StringType())
+def _rest(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    return pa.array((
+        readable_rest(text.as_py(), a.as_py(), b.as_py()) if text.is_valid and a.is_valid else text.as_py()
         for text, a, b in zip(texts, starts, ends)
-    ], dtype=object)
+    ), pa.string())
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
