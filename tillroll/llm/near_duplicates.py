@@ -14,7 +14,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,13 +82,13 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
 def _sketch(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text, size) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "id": batch["id"], "n": pa.array([len(s) for s in sets], pa.int64()),
-                "same": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                "signature": pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                "parity": pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
-            })
+            found = []
+            for text in batch["text"]:  # one set at a time: all sets of a batch take more memory than its texts
+                own = shingles(text.as_py(), size)
+                found.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), signature(own).tobytes(), parity(own)))
+            kinds = {"n": pa.int64(), "same": pa.binary(), "signature": pa.binary(), "parity": pa.list_(pa.int64())}
+            columns = zip(*found) if found else [()] * len(kinds)
+            yield pa.RecordBatch.from_pydict({"id": batch["id"]} | {c: pa.array(v, kinds[c]) for c, v in zip(kinds, columns)})
     return rows
 
 
@@ -110,11 +109,11 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "id": ids})
 
 
-@F.pandas_udf(T.IntegerType())
-def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
+@F.arrow_udf(T.IntegerType())
+def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
     width = CHUNKS * VALUES
-    left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, width) for x in (a, b))
-    return pd.Series((left != right).sum(axis=1).astype(np.int32))
+    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, width) for x in (a, b))
+    return pa.array((left != right).sum(axis=1), pa.int32())
 
 
 def _may_link(n: Column, parity: Column, other_n: Column, other_parity: Column) -> Column:

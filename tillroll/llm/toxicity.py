@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,8 +174,8 @@ def _count_stems(rows: DataFrame, wanted: frozenset[str] | None) -> dict[str, in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[int, int]] = {}  # documents and contexts of each stem
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                found = stem_contexts(text)
+            for text in batch["text"]:
+                found = stem_contexts(text.as_py())
                 for stem in found if shared.value is None else shared.value.intersection(found):
                     n, bits = held.get(stem, (0, 0))
                     held[stem] = n + 1, bits | found[stem]
@@ -263,11 +262,11 @@ def fit_toxicity(
 def count_clauses(docs: DataFrame, stems: frozenset[str]) -> DataFrame:
     """Adds ``clauses``: for each of FEATURES, the logarithm of one more than the matched clauses."""
 
-    @F.pandas_udf("array<double>")
-    def clauses(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def clauses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = ClauseCounter(stems)
         for batch in batches:
-            yield pd.Series([counter.count(text) for text in batch], dtype=object)
+            yield pa.array((counter.count(text.as_py()) for text in batch), pa.list_(pa.float64()))
         pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.withColumn("clauses", clauses(F.col("text")))
