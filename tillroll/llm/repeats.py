@@ -140,15 +140,18 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     key, padded = np.zeros(n, np.uint64), np.concatenate((symbols, np.zeros(7, symbols.dtype))).astype(np.uint64)
     for i in range(7):
         key = (key << np.uint64(9)) | padded[i:n + i]
-    reach = 7
+    order, slots, rank, reach = np.arange(n), np.arange(n), np.zeros(n, np.uint64), 7
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1]))).astype(np.uint64)
-        if rank[order[-1]] == n:
+        # Suffixes that are still alike keep their slots together and are sorted among themselves.
+        by = np.argsort(key)
+        ordered, order[slots] = key[by], order[slots][by]
+        new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] + 1
+        slots = slots[~(new & np.append(new[1:], True))]
+        if not len(slots):
             return order
-        key = (rank << np.uint64(32)) | np.concatenate((rank[reach:], np.zeros(min(reach, n), np.uint64)))[:n]
+        after = order[slots] + reach
+        key = (rank[order[slots]] << np.uint64(32)) | np.where(after < n, rank[np.minimum(after, n - 1)], np.uint64(0))
         reach *= 2
 
 
