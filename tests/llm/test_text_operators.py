@@ -56,6 +56,27 @@ def test_licences(spark):
     assert licences.licence_notices(docs.limit(0)).count() == 0
 
 
+def test_related_licences_and_denials(spark):
+    some = " ".join(f"word{i}" for i in range(30))
+    notices = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.0.": "GPL-2.0",
+        "This work is licensed under the GNU Library General Public License, version 2.": None,
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 International License.": None,
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "This work is not licensed under the GNU General Public License, version 3.": None,
+        "It isn't released under the MIT License.": None,
+    }
+    rows = [(2 * i + inside, f"{some} {notice} {some}" if inside else notice) for i, notice in enumerate(notices) for inside in (0, 1)]
+    found = {(r["doc_id"], r["licence"]) for r in licences.licence_notices(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(2 * i + inside, licence) for i, licence in enumerate(notices.values()) for inside in (0, 1) if licence}
+
+
 def test_licence_notices_of_any_length(spark):
     gpl = next(text for licence, text in licences.TEMPLATES if licence == "GPL-3.0" and "free software" in text)
     docs = spark.createDataFrame([(1, " ".join([gpl] * 25)), (2, "Released under the MIT License. " + "=" * 3000)], DOCS)

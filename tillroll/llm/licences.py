@@ -4,8 +4,9 @@ Lines, paragraphs and sentences of a document are normalised to lower-case words
 templates by the Dice coefficient of their distinct word pairs. So are windows of a template's length within
 longer passages. A notice holds most pairs of its template, hence at least one of any third of them: only
 documents with such a key pair are looked at, and windows are laid where one stands. Two sets can only
-reach the threshold if their sizes are close, so every template is looked up by the sizes that it allows. All
-steps are built-in Spark functions.
+reach the threshold if their sizes are close, so every template is looked up by the sizes that it allows. Related
+licences differ in a word or a version, which a notice has to share with its template. All steps are built-in
+Spark functions.
 """
 
 from __future__ import annotations
@@ -37,6 +38,24 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -59,6 +78,14 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
+#: In normalised text: words that only some of several related licences have in their names.
+RELATIVES = r"\b(lesser|library(?= general)|affero|noncommercial|sharealike|noderivatives|noderivs|nc|sa|nd)\b"
+#: Versions, without a closing ``.0``.
+VERSIONS = r"\b(?:version|v|license|by|nc|sa|nd|attribution|noncommercial|sharealike|noderivatives|bsd) (\d+(?:\.[1-9]\d*)?)"
+DENIED = r"\b(?:not|never|longer|t) (?:licensed|released|subject|free|distributed|available|granted)\b"
+#: Words after a window that may still name its version.
+AFTER = 3
+
 NOT_WORD = r"[^\p{L}\p{N}.]+|\.(?!\p{N})"
 
 
@@ -117,26 +144,28 @@ def licence_notices(
     """The licences that each document names: ``key``, ``licence``, ``notice`` and ``dice``.
 
     A notice is a line, a paragraph (lines up to an empty one), a sentence or a window of a template's length
-    whose word pairs reach ``threshold`` with a template. Of windows that overlap, the closest counts. It stands for the licence of its best template, ties going to the first. A
-    document has one row per licence, with the closest notice; ties go to whole passages, then to the shortest, then to the
-    smallest text. Null and empty
-    texts have none; rows that share a key count as one document.
+    whose word pairs reach ``threshold`` with a template. It must not name a related licence or another version, nor
+    deny the licence ("is not licensed under"). Of windows that overlap, the closest counts. A notice stands for the
+    licence of its best template, ties going to the first. A document has one row per licence, with the closest notice;
+    ties go to whole passages, then to the shortest, then to the smallest text. Null and empty texts have none; rows that
+    share a key count as one document.
     """
     known = template_pairs(templates)
     bound = threshold / (2 - threshold)
     allowed = [
-        (size, licence, number, pairs)
+        (size, licence, number, pairs, sorted(set(re.findall(RELATIVES, words))), sorted(set(re.findall(VERSIONS, words))))
         for licence, number, pairs in known
+        for words in [" ".join(_words(templates[number][1]))]
         for size in range(math.ceil(bound * len(pairs) - 1e-9), math.floor(len(pairs) / bound + 1e-9) + 1)
     ]
     # A few hundred rows, fixed by the templates.
     by_size = F.broadcast(docs.sparkSession.createDataFrame(
-        allowed, "size int, licence string, number int, pairs array<string>"
+        allowed, "size int, licence string, number int, pairs array<string>, relatives array<string>, versions array<string>"
     ))
     body = F.regexp_replace(F.col(text), "\r\n?", "\n")
     normal = lambda c: F.regexp_replace(F.lower(c), NOT_WORD, " ")
     keys = key_pairs(templates, bound)
-    names, reach = sorted({k[0] for k in keys}), max(k[3] for k in keys)
+    names, reach = sorted({k[0] for k in keys}), max(k[3] for k in keys) + AFTER
     own = docs.select(F.col(key).alias("key"), body.alias("body")).where(F.exists(all_pairs(normal("body")), lambda p: p.isin(names)))
     passages = F.array_distinct(F.flatten(F.array(
         F.split("body", "\n"), F.split("body", r"\n[ \t]*\n\s*"), F.split("body", r"(?<=[.!?:;])\s+|\n[ \t]*\n\s*")
@@ -149,24 +178,33 @@ def licence_notices(
     ))
     places = F.broadcast(docs.sparkSession.createDataFrame(keys, "pair string, number int, place int, length int"))
     first = F.greatest(F.col("near.at") - F.col("place"), F.lit(0))
+    skipped = first - F.greatest(F.col("near.at") - reach, F.lit(0))  # words that stand before the window
+    before = F.least(skipped, F.lit(1))
     windows = (
         own.select("key", F.xxhash64("body").alias("text"), found.alias("found"), spaced_words(F.col("body")).alias("words"))
         .select("key", "text", F.explode(near).alias("near")).join(places, F.col("near.pair") == F.col("pair"))
-        .select("key", "text", first.alias("start"), (first + F.col("length")).alias("end"), F.concat_ws("", F.slice(
-            "near.words", first - F.greatest(F.col("near.at") - reach, F.lit(0)) + 1, F.col("length"))).alias("notice"))
+        .select("key", "text", first.alias("start"), (first + F.col("length")).alias("end"), 
+                F.concat_ws("", F.slice("near.words", skipped + 1, F.col("length"))).alias("notice"),
+                F.concat_ws("", F.slice("near.words", skipped + 1 - before, F.col("length") + before + AFTER)).alias("around"))
         .distinct()
     )
     none = F.lit(None)
     units = (
         own.select("key", none.cast("long").alias("text"), none.cast("int").alias("start"), none.cast("int").alias("end"), F.explode(passages).alias("notice"))
-        .union(windows)
-        .select("key", "text", "start", "end", F.trim("notice", F.lit(" \t\n")).alias("notice"), word_pairs(normal("notice")).alias("own"))
+        .withColumn("around", F.col("notice")).union(windows)
+        .select("key", "text", "start", "end", "around", F.trim("notice", F.lit(" \t\n")).alias("notice"), word_pairs(normal("notice")).alias("own"))
         .withColumn("size", F.size("own"))
     )
     shared = F.size(F.array_intersect("own", "pairs"))
     scored = units.join(by_size, "size").withColumn("dice", 2 * shared / (F.col("size") + F.size("pairs")))
+    named = lambda c, pattern: F.array_distinct(F.regexp_extract_all(normal(c), F.lit(pattern), F.lit(1)))
+    versions = named("around", VERSIONS)
+    same = (
+        (F.array_sort(named("notice", RELATIVES)) == F.col("relatives"))
+        & ((F.size(versions) == 0) | (F.size(F.array_except("versions", versions)) == 0)) & ~normal("around").rlike(DENIED)
+    )
     best = (
-        scored.where(F.col("dice") >= threshold).groupBy("key", "text", "start", "end", "notice")
+        scored.where(F.col("dice") >= threshold).where(same).groupBy("key", "text", "start", "end", "notice")
         .agg(F.max_by(F.struct("licence", "dice"), F.struct("dice", -F.col("number"))).alias("best"))
         .select("key", "text", "start", "end", "notice", "best.*")
     )
