@@ -103,6 +103,13 @@ def test_repeats(spark, texts):
     assert repeats.repeats_report(docs.limit(0)).count() == 0
 
 
+def test_suffixes_are_sorted():
+    random = np.random.default_rng(1)
+    for size, letters in ((1, 1), (300, 1), (300, 2), (500, 60)):
+        text = np.append(random.integers(1, letters + 1, size), 0)
+        assert repeats.suffix_order(text).tolist() == sorted(range(size + 1), key=lambda i: text[i:].tolist())
+
+
 def test_an_anchor_with_much_text_is_spread_over_tasks(spark, monkeypatch):
     # One short line in every document, each time with other text around it; two documents share more than that.
     rng = random.Random(3)
