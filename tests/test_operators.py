@@ -1,5 +1,7 @@
 """Generic operators: numbering with hot groups, top-k, bounded broadcast, keyed merge."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tillroll.operators import broadcast_if_small, merge, number_within, ranking, top_k_per_group
@@ -20,6 +22,13 @@ def test_number_within_splits_hot_copies(spark, monkeypatch):
     assert sorted((o, v) for _, o, v in by_key["a"]).count((2, "x")) == 10
 
 
+def test_number_within_ships_rows_by_key_only(spark):
+    df = spark.createDataFrame([("a", 2, "x")], "k string, o int, v string")
+    plan = number_within(df, "k", [F.col("o").asc()])._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert dealt == {"k", "k, __chunk"}  # the second one is for copies beyond EXPAND_CHUNK
+
+
 def test_top_k_keeps_ties_by_order(spark):
     df = spark.createDataFrame([("m", "b", 5), ("m", "a", 5), ("m", "c", 1), ("n", "a", None)], "g string, k string, v int")
     got = top_k_per_group(df, ["g"], [F.col("v").desc_nulls_last(), F.col("k")], 2).orderBy("g", "k").collect()

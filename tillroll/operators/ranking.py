@@ -25,15 +25,15 @@ def top_k_per_group(df: DataFrame, partition_by, order_by, k: int, rank_col: str
 def number_within(df: DataFrame, key: str, order_by: list[Column], out: str = "ROW_NUM") -> DataFrame:
     """Adds ``out``: 1-based row numbers within each ``key`` group, following ``order_by``.
 
-    Rows tied on every ordering column take consecutive numbers in arbitrary order. Exact copies of
-    a row are first collapsed into one row with a multiplicity (a partial aggregation, so a key made
-    mostly of re-exported copies is folded before any shuffle), the window then runs over distinct
+    Rows tied on every ordering column take consecutive numbers in arbitrary order. Rows are shuffled
+    once, by ``key``: both steps that follow keep to that partitioning. Exact copies of a row are
+    collapsed into one row with a multiplicity as they arrive, the window then runs over distinct
     rows only, and the numbers are expanded back. A collapsed row standing for more than
     ``EXPAND_CHUNK`` copies is cut into chunks that are spread over tasks before expansion, so no
     group, however hot, is expanded by a single task.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    counted = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     # Every column takes part in the order, so the numbering of distinct rows is deterministic.
     tie_break = [F.col(c).asc_nulls_first() for c in cols]
     w = Window.partitionBy(key).orderBy(*order_by, *tie_break).rowsBetween(Window.unboundedPreceding, -1)
