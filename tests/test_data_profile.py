@@ -90,6 +90,14 @@ def test_dependencies_equal_brute_force(spark, share):
     assert single == {f for f in found if "+" not in f[0]}
 
 
+def test_exceptions_of_the_slices_add_up(spark):
+    rows = [(i // 3, i % 2) for i in range(300)]  # two rows of three agree, so one of each three has to go
+    encoded = dependencies._encoded(spark.createDataFrame(rows, "A int, B int"))
+    ends = dependencies.SLICES
+    parts = [dependencies._exceptions(encoded, {(0,): [1]}, *ends_of)[(0,), 1] for ends_of in zip((0, *ends), ends)]
+    assert sum(parts) == 100 and all(n < 100 for n in parts)
+
+
 def test_dependencies_of_an_empty_table(spark):
     assert dependencies.column_dependencies(spark.createDataFrame([], "A int, B string"), "T").count() == 0
 
