@@ -26,7 +26,15 @@ def test_number_within_ships_rows_by_key_only(spark):
     df = spark.createDataFrame([("a", 2, "x")], "k string, o int, v string")
     plan = number_within(df, "k", [F.col("o").asc()])._jdf.queryExecution().executedPlan().toString()
     dealt = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
-    assert dealt == {"k", "k, __chunk"}  # the second one is for copies beyond EXPAND_CHUNK
+    assert dealt == {"k"}
+
+
+def test_number_within_sorts_rows_once_and_keeps_no_table_of_them(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 2, "x"), ("a", 1, "y")], "k string, o int, v string")
+    numbered = number_within(df, "k", [F.col("o").asc()], out="n")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1 and "Aggregate" not in plan
+    assert sorted(map(tuple, numbered.collect())) == [("a", 1, "y", 1), ("a", 2, "x", 2), ("a", 2, "x", 3)]
 
 
 def test_top_k_keeps_ties_by_order(spark):

@@ -26,17 +26,21 @@ def number_within(df: DataFrame, key: str, order_by: list[Column], out: str = "R
     """Adds ``out``: 1-based row numbers within each ``key`` group, following ``order_by``.
 
     Rows tied on every ordering column take consecutive numbers in arbitrary order. Rows are shuffled
-    once, by ``key``: both steps that follow keep to that partitioning. Exact copies of a row are
-    collapsed into one row with a multiplicity as they arrive, the window then runs over distinct
-    rows only, and the numbers are expanded back. A collapsed row standing for more than
-    ``EXPAND_CHUNK`` copies is cut into chunks that are spread over tasks before expansion, so no
-    group, however hot, is expanded by a single task.
+    once, by ``key``, and sorted once. Only if some group has more than ``EXPAND_CHUNK`` rows, which a
+    count of the keys tells beforehand, are exact copies of a row collapsed into one row with a
+    multiplicity as they arrive; the window then runs over distinct rows only, and the numbers are
+    expanded back. A collapsed row standing for more than ``EXPAND_CHUNK`` copies is cut into chunks
+    that are spread over tasks before expansion, so no group, however hot, is expanded by a single task.
     """
     cols = df.columns
-    counted = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     # Every column takes part in the order, so the numbering of distinct rows is deterministic.
     tie_break = [F.col(c).asc_nulls_first() for c in cols]
-    w = Window.partitionBy(key).orderBy(*order_by, *tie_break).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(key).orderBy(*order_by, *tie_break)
+    if df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > EXPAND_CHUNK).isEmpty():
+        return df.withColumn(out, F.row_number().over(in_order))
+
+    counted = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    w = in_order.rowsBetween(Window.unboundedPreceding, -1)
     started = counted.withColumn("__start", F.coalesce(F.sum("__copies").over(w), F.lit(0)))
 
     def expand(frame: DataFrame) -> DataFrame:
