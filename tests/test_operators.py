@@ -1,6 +1,7 @@
 """Generic operators: numbering with hot groups, top-k, bounded broadcast, keyed merge."""
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_upsert_keeps_latest_version_whatever_the_order(spark, scratch):
     assert _table(spark, b) == expected
 
 
+def test_merging_row_sets_never_writes_stored_rows_again(spark, scratch):
+    path = f"{scratch}/merge-adds"
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int, p string")
+    files = lambda: {f.name: f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+    merge.upsert_latest(spark, path, rows(("r1", 1, "a"), ("r1", 1, "b"), ("r2", 1, "x")), "k", "v", buckets=1)
+    before = files()
+    merge.upsert_latest(spark, path, rows(("r1", 2, "new"), ("r1", 2, "new"), ("r1", 0, "older"), ("r2", 1, "late"), (None, 9, "no key")), "k", "v", buckets=1)
+    assert before.items() <= files().items()
+    assert _table(spark, path) == [("r1", 2, "new"), ("r2", 1, "x")]
+    assert spark.read.parquet(path).count() == 4
+
+
 def test_upsert_one_row_per_key_is_idempotent(spark, scratch):
     path = f"{scratch}/merge-one"
     batch = spark.createDataFrame([("r1", 1, "a"), ("r1", 1, "a"), ("r1", 2, "b"), ("r2", 5, "c")], "k string, v int, p string")

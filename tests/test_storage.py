@@ -89,3 +89,15 @@ def test_places_follow_files_and_rows(spark, scratch):
         spark.createDataFrame([(i,) for i in values], "n int").coalesce(1).write.parquet(f"{path}/{part}")
     rows = in_table_order(spark.read.parquet(f"{path}/a", f"{path}/b"), "place").orderBy("place").collect()
     assert [(r.n, round(r.place, 6)) for r in rows] == [(i, i / 10) for i in range(10)]
+
+
+def test_placing_rows_leaves_the_table_where_it_is(spark, data_dir):
+    from tillroll.sources import in_table_order
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = in_table_order(Exports(spark, f"{data_dir}/sf0.001").receipts, "place")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

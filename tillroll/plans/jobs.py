@@ -70,8 +70,8 @@ def merge_receipt_lines(spark: SparkSession, raw_batch: DataFrame, table_path: s
     is stored as one marker row with a null position, so a later-arriving older version with items
     cannot resurrect lines of a receipt that no longer has any.
     """
-    incoming = model.receipt_lines(raw_batch, keep_empty=True)
-    upsert_latest(spark, table_path, incoming, key="RECEIPT_ID", version="MODIFY_UTC_TMS")
+    incoming = model.current_lines(raw_batch, keep_empty=True)
+    upsert_latest(spark, table_path, incoming, key="RECEIPT_ID", version="MODIFY_UTC_TMS", one_version_per_key=True)
 
 
 def read_current_lines(spark: SparkSession, table_path: str) -> DataFrame:
