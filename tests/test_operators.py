@@ -38,6 +38,14 @@ def test_number_within_sorts_rows_once_and_keeps_no_table_of_them(spark):
     assert sorted(map(tuple, numbered.collect())) == [("a", 1, "y", 1), ("a", 2, "x", 2), ("a", 2, "x", 3)]
 
 
+def test_number_within_keeps_its_sorting_tasks_apart(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 10)
+    df = spark.range(100).select((F.col("id") % 50).cast("string").alias("k"), "id")
+    numbered = number_within(df, "k", [F.col("id").asc()], out="n").withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in numbered}) > 4
+    assert all(r.n == r.id // 50 + 1 for r in numbered)
+
+
 def test_top_k_keeps_ties_by_order(spark):
     df = spark.createDataFrame([("m", "b", 5), ("m", "a", 5), ("m", "c", 1), ("n", "a", None)], "g string, k string, v int")
     got = top_k_per_group(df, ["g"], [F.col("v").desc_nulls_last(), F.col("k")], 2).orderBy("g", "k").collect()

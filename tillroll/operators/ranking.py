@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Rows of one collapsed group expanded by one task; larger groups are split into chunks of this
 # size and spread over tasks before being expanded.
 EXPAND_CHUNK = 1_000_000
+# Rows that are worth a sorting task of their own.
+TASK_ROWS = 20_000
 
 
 def top_k_per_group(df: DataFrame, partition_by, order_by, k: int, rank_col: str | None = None) -> DataFrame:
@@ -26,7 +28,9 @@ def number_within(df: DataFrame, key: str, order_by: list[Column], out: str = "R
     """Adds ``out``: 1-based row numbers within each ``key`` group, following ``order_by``.
 
     Rows tied on every ordering column take consecutive numbers in arbitrary order. Rows are shuffled
-    once, by ``key``, and sorted once. Only if some group has more than ``EXPAND_CHUNK`` rows, which a
+    once, by ``key``, and sorted once, in as many tasks as the session's shuffles may have: left to itself,
+    Spark joins them into few by their compressed size, and wide rows that are sorted there no longer fit
+    into memory. Only if some group has more than ``EXPAND_CHUNK`` rows, which a
     count of the keys tells beforehand, are exact copies of a row collapsed into one row with a
     multiplicity as they arrive; the window then runs over distinct rows only, and the numbers are
     expanded back. A collapsed row standing for more than ``EXPAND_CHUNK`` copies is cut into chunks
@@ -36,7 +40,12 @@ def number_within(df: DataFrame, key: str, order_by: list[Column], out: str = "R
     # Every column takes part in the order, so the numbering of distinct rows is deterministic.
     tie_break = [F.col(c).asc_nulls_first() for c in cols]
     in_order = Window.partitionBy(key).orderBy(*order_by, *tie_break)
-    if df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > EXPAND_CHUNK).isEmpty():
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    largest, total = sizes.agg(F.coalesce(F.max("__rows"), F.lit(0)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
+    if largest <= EXPAND_CHUNK:
+        if total > TASK_ROWS:
+            allowed = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(min(allowed, total // TASK_ROWS + 1), key)
         return df.withColumn(out, F.row_number().over(in_order))
 
     counted = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
