@@ -56,6 +56,14 @@ def test_licences(spark):
     assert licences.licence_notices(docs.limit(0)).count() == 0
 
 
+def test_texts_are_looked_through_once_for_licences(spark, scratch):
+    path = f"{scratch}/licence-texts"
+    spark.createDataFrame([(1, "Released under the MIT License."), (2, "nothing of the kind")], DOCS).write.parquet(path)
+    notices = licences.licence_notices(spark.read.parquet(path))
+    assert not [f for f in notices.inputFiles() if path in f]
+    assert [(r["doc_id"], r["licence"]) for r in notices.collect()] == [(1, "MIT")]
+
+
 def test_related_licences_and_denials(spark):
     some = " ".join(f"word{i}" for i in range(30))
     notices = {

@@ -17,6 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import Staging
+
 #: Licence and the wording of one of its notices or of its text.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -166,12 +168,16 @@ def licence_notices(
     normal = lambda c: F.regexp_replace(F.lower(c), NOT_WORD, " ")
     keys = key_pairs(templates, bound)
     names, reach = sorted({k[0] for k in keys}), max(k[3] for k in keys) + AFTER
-    own = docs.select(F.col(key).alias("key"), body.alias("body")).where(F.exists(all_pairs(normal("body")), lambda p: p.isin(names)))
+    found = F.filter(F.transform(all_pairs(normal("body")), lambda p, i: F.struct(p.alias("pair"), i.alias("at"))), lambda x: x["pair"].isin(names))
+    # Stored, since both passages and windows are taken from them: all other texts are looked through once.
+    own = Staging(docs.sparkSession, "licences").put(
+        docs.select(F.col(key).alias("key"), body.alias("body")).where(F.exists(all_pairs(normal("body")), lambda p: p.isin(names)))
+        .withColumn("found", found), "documents",
+    )
     passages = F.array_distinct(F.flatten(F.array(
         F.split("body", "\n"), F.split("body", r"\n[ \t]*\n\s*"), F.split("body", r"(?<=[.!?:;])\s+|\n[ \t]*\n\s*")
     )))
     # Each key pair takes along the words around it, so that the document itself isn't copied.
-    found = F.filter(F.transform(all_pairs(normal("body")), lambda p, i: F.struct(p.alias("pair"), i.alias("at"))), lambda x: x["pair"].isin(names))
     near = F.transform("found", lambda x: F.struct(
         x["pair"].alias("pair"), x["at"].alias("at"),
         F.slice("words", F.greatest(x["at"] + 1 - reach, F.lit(1)), F.lit(2 * reach)).alias("words"),
@@ -181,7 +187,7 @@ def licence_notices(
     skipped = first - F.greatest(F.col("near.at") - reach, F.lit(0))  # words that stand before the window
     before = F.least(skipped, F.lit(1))
     windows = (
-        own.select("key", F.xxhash64("body").alias("text"), found.alias("found"), spaced_words(F.col("body")).alias("words"))
+        own.select("key", F.xxhash64("body").alias("text"), "found", spaced_words(F.col("body")).alias("words"))
         .select("key", "text", F.explode(near).alias("near")).join(places, F.col("near.pair") == F.col("pair"))
         .select("key", "text", first.alias("start"), (first + F.col("length")).alias("end"), 
                 F.concat_ws("", F.slice("near.words", skipped + 1, F.col("length"))).alias("notice"),
