@@ -46,6 +46,18 @@ def test_number_within_keeps_its_sorting_tasks_apart(spark, monkeypatch):
     assert all(r.n == r.id // 50 + 1 for r in numbered)
 
 
+def test_number_within_sorts_in_more_tasks_than_other_shuffles_have(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 2)
+    df = spark.range(100).select((F.col("id") % 50).cast("string").alias("k"), "id")
+    numbered = number_within(df, "k", [F.col("id").asc()], out="n").withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in numbered}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(r.n == r.id // 50 + 1 for r in numbered)
+
+
+def test_sorting_tasks_grow_with_the_rows():
+    assert [ranking.sorting_tasks(n) for n in (0, 100_000, 20_000_000, 150_000_000, 1_000_000_000)] == [1, 6, 200, 200, 1001]
+
+
 def test_top_k_keeps_ties_by_order(spark):
     df = spark.createDataFrame([("m", "b", 5), ("m", "a", 5), ("m", "c", 1), ("n", "a", None)], "g string, k string, v int")
     got = top_k_per_group(df, ["g"], [F.col("v").desc_nulls_last(), F.col("k")], 2).orderBy("g", "k").collect()

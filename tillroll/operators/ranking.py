@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 EXPAND_CHUNK = 1_000_000
 # Rows that are worth a sorting task of their own.
 TASK_ROWS = 20_000
+# Up to so many tasks, Spark writes shuffled rows straight to the file of their task; for more, it first
+# collects them in memory, where wide rows don't fit.
+DIRECT_TASKS = 200
+# Rows that a sorting task gets at most, on average, however many tasks that takes.
+MOST_TASK_ROWS = 1_000_000
 
 
 def top_k_per_group(df: DataFrame, partition_by, order_by, k: int, rank_col: str | None = None) -> DataFrame:
@@ -24,13 +29,18 @@ def top_k_per_group(df: DataFrame, partition_by, order_by, k: int, rank_col: str
     return out if rank_col else out.drop(name)
 
 
+def sorting_tasks(rows: int) -> int:
+    """Tasks that wide rows are dealt to for sorting, so that each can hold its own in memory."""
+    return max(min(DIRECT_TASKS, rows // TASK_ROWS + 1), rows // MOST_TASK_ROWS + 1)
+
+
 def number_within(df: DataFrame, key: str, order_by: list[Column], out: str = "ROW_NUM") -> DataFrame:
     """Adds ``out``: 1-based row numbers within each ``key`` group, following ``order_by``.
 
     Rows tied on every ordering column take consecutive numbers in arbitrary order. Rows are shuffled
-    once, by ``key``, and sorted once, in as many tasks as the session's shuffles may have: left to itself,
-    Spark joins them into few by their compressed size, and wide rows that are sorted there no longer fit
-    into memory. Only if some group has more than ``EXPAND_CHUNK`` rows, which a
+    once, by ``key``, and sorted once, in tasks whose number follows from that of the rows. The session's number
+    of shuffle partitions doesn't grow with the table, and Spark joins tasks by their compressed size: wide rows
+    that are sorted in so few tasks no longer fit into memory. Only if some group has more than ``EXPAND_CHUNK`` rows, which a
     count of the keys tells beforehand, are exact copies of a row collapsed into one row with a
     multiplicity as they arrive; the window then runs over distinct rows only, and the numbers are
     expanded back. A collapsed row standing for more than ``EXPAND_CHUNK`` copies is cut into chunks
@@ -44,8 +54,7 @@ def number_within(df: DataFrame, key: str, order_by: list[Column], out: str = "R
     largest, total = sizes.agg(F.coalesce(F.max("__rows"), F.lit(0)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
     if largest <= EXPAND_CHUNK:
         if total > TASK_ROWS:
-            allowed = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartition(min(allowed, total // TASK_ROWS + 1), key)
+            df = df.repartition(sorting_tasks(total), key)
         return df.withColumn(out, F.row_number().over(in_order))
 
     counted = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
