@@ -188,6 +188,14 @@ def test_chances_after_a_word_add_up_to_one(spark):
     assert all(r[1] == pytest.approx(1) for r in model.groupBy("context").agg(F.sum("chance")).collect())
 
 
+def test_pairs_seen_once_are_judged_without_looking_up_pairs(spark):
+    cells = spark.createDataFrame([(1, 2, 3), (1, 3, 1), (2, 1, 0)], "context long, word long, n long")
+    model, _, _ = language_model.fit_pairs(cells, Staging(spark, "test"))
+    plan = model._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan and not re.search(r"context#\d+L = context#\d+L\) AND \(word", plan)
+    assert sorted((r.context, r.word, r.n) for r in model.collect()) == [(1, 2, 3), (1, 3, 1), (2, 1, 0)]
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05},
     {"a": 2 ** 0.5, "b": 3 ** 0.5, "c": 0.0004, None: 0.1},

@@ -154,11 +154,12 @@ def fit_pairs(cells: DataFrame, staging: Staging) -> tuple[DataFrame, int, int]:
     restaurants = _with_tables(contexts, "context", seated).select(
         "context", (STRENGTH + F.col("customers")).alias("size"), (STRENGTH + discount * F.col("tables")).alias("open")
     )
-    size, one = F.coalesce("size", F.lit(STRENGTH)), F.lit(1.0)
-    own = F.when(F.col("n") > 0, F.col("n") - discount * F.coalesce("tables", one)).otherwise(0.0)
+    size = F.coalesce("size", F.lit(STRENGTH))
+    own = F.when(F.col("n") > 0, F.col("n") - discount * F.col("tables")).otherwise(0.0)
+    # A pair seen once has one table, so that most pairs needn't be looked up among the seated ones.
+    pairs = cells.where("n <= 1").select("context", "word", "n", F.lit(1.0).alias("tables")).unionByName(seated)
     return (
-        cells.join(seated.select("context", "word", "tables"), ["context", "word"], "left")
-        .join(restaurants, "context", "left").join(parent, "word", "left")
+        pairs.join(restaurants, "context", "left").join(parent, "word", "left")
         .select("context", "word", "n", F.coalesce("count", F.lit(0)).alias("count"),
                 ((own + F.coalesce("open", F.lit(STRENGTH)) * F.coalesce("above", F.lit(unknown))) / size).alias("chance"))
     ), total, kinds
@@ -181,15 +182,13 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     )
     model, total, kinds = fit_pairs(cells, staging)
     pair = F.xxhash64("context", "word").alias("pair")
-    judged = staging.put(model.select(
-        pair, (F.col("count") > 0).alias("known"), F.log10("chance").alias("score"),
-        F.log10((F.col("count") + 0.5) / (total + 0.5 * (kinds + 1))).alias("base"),
-    ), "judged")
+    judged = staging.put(model.select(pair, "count", F.log10("chance").alias("score")), "judged")
     staging.drop("cells")
     asked = every.select("id", "text").mapInArrow(_document_pairs, "id long, context long, word long").select("id", pair)
+    base = F.log10((F.col("count") + 0.5) / (total + 0.5 * (kinds + 1)))
     return asked.join(judged, "pair").groupBy("id").agg(
-        F.count("*").alias("n_tokens"), F.count_if("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"),
+        F.count("*").alias("n_tokens"), F.count_if(F.col("count") > 0).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(base).alias("base_score"), F.sum("score").alias("score"),
     ).withColumnRenamed("id", key)
 
 
